@@ -55,3 +55,12 @@ DEDUPE_READINGS = """
 SELECT reading_id, VehicleID, "timestamp", gps_speed, rpm, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY received_at) AS rn FROM readings) WHERE rn = 1
 """
+
+STANDARDIZE_FEATURES = _with(
+    """
+, s AS (SELECT avg(gps_speed) AS ms, stddev_pop(gps_speed) AS ss, avg(rpm) AS mr, stddev_pop(rpm) AS sr FROM clean)
+SELECT reading_id, CASE WHEN ss > 0 THEN (gps_speed - ms) / ss ELSE 0.0 END AS z_speed,
+       CASE WHEN sr > 0 THEN (rpm - mr) / sr ELSE 0.0 END AS z_rpm
+FROM clean, s
+"""
+)

@@ -95,3 +95,20 @@ def with_running_sum(
     offsets = totals.select(*key, BUCKET, F.coalesce(F.sum("_rs_b").over(wb), F.lit(0)).alias("_rs_off"))
     joined = within.join(offsets, on=[*key, BUCKET], how="left")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_rs_off") + F.col("_rs_in")).alias(out))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and continue from it.
+
+    Multi-stage sequence operators call this between stages: each stage reads
+    its input in two branches, so without it every earlier stage would be
+    recomputed once per later branch.  It also cuts the lineage, so a lost
+    executor only repeats the current stage.
+    """
+    import uuid
+
+    from fleetlens.sources.storage import shared_root
+
+    path = f"{shared_root(df.sparkSession)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -124,10 +124,14 @@ def clean_typed(df: DataFrame) -> DataFrame:
 
     Values are carried unchanged (no cast); ``Date`` is added.
     """
+    return with_date(df.filter(typed_keep_condition()))
+
+
+def typed_keep_condition() -> Column:
+    """True for a typed reading that survives cleaning (NaN counts as missing)."""
     speed_ok = nan_to_null(F.col("gps_speed")).isNotNull() & (F.col("gps_speed") >= 0)
     rpm_ok = nan_to_null(F.col("rpm")).isNotNull()
-    keep = F.col("VehicleID").isNotNull() & F.col("timestamp").isNotNull() & speed_ok & rpm_ok
-    return with_date(df.filter(keep))
+    return F.col("VehicleID").isNotNull() & F.col("timestamp").isNotNull() & speed_ok & rpm_ok
 
 
 def ingest_counts(raw: DataFrame, typed: DataFrame | None = None) -> DataFrame:

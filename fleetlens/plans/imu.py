@@ -10,7 +10,7 @@ from fleetlens.functions.numeric import nan_to_null
 from fleetlens.operators import rollups, scoring
 from fleetlens.operators.motion import READING_ORDER, derive_acceleration, flag_events, with_acceleration
 from fleetlens.plans.common import clean
-from fleetlens.sources.reports import read_report, write_report
+from fleetlens.sources.reports import CSV_OPTIONS, read_report, write_report
 from fleetlens.sources.storage import job_path
 
 
@@ -34,8 +34,8 @@ def imu_safety_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = scoring.score_safety(rollups.safety_summary(stored), DEFAULT_CONFIG)
     out = scored.select("VehicleID", *COUNT_COLUMNS, "Total_Records", "Records", "Safety_Score")
     path = f"{root}/scored_summary"
-    out.orderBy("VehicleID").write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(out.schema).option("header", True).csv(path)
+    out.orderBy("VehicleID").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(out.schema).options(**CSV_OPTIONS).csv(path)
 
 
 def accel_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:

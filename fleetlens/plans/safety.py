@@ -13,6 +13,8 @@ from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, EVENTS
 from fleetlens.operators import rollups, scoring
 from fleetlens.operators.motion import READING_ORDER, derive_acceleration, with_previous_reading
 from fleetlens.plans.common import clean, daily_counts, flagged, scored
+from fleetlens.sources.reports import read_report, write_report
+from fleetlens.sources.storage import job_path
 
 FLAG_OUT = ("reading_id", "VehicleID", "timestamp", "Date", "gps_speed", "rpm", "acceleration", *EVENTS)
 
@@ -40,13 +42,17 @@ def flag_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per vehicle and day: mean and max speed and RPM, and reading count."""
-    return rollups.daily_summary(clean(spark, sf_dir))
+    """Per vehicle and day: mean and max speed and RPM, and reading count; written as a report."""
+    root = job_path(spark, "daily_summary", sf_dir, "reports")
+    write_report(rollups.daily_summary(clean(spark, sf_dir)), root, "daily_summary")
+    return read_report(spark, root, "daily_summary")
 
 
 def safety_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per vehicle and day: count of readings with each unsafe flag, and all readings."""
-    return daily_counts(spark, sf_dir)
+    """Per vehicle and day: count of readings with each unsafe flag, and all readings; written as a report."""
+    root = job_path(spark, "safety_daily", sf_dir, "reports")
+    write_report(daily_counts(spark, sf_dir), root, "safety_daily")
+    return read_report(spark, root, "safety_daily")
 
 
 def safety_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

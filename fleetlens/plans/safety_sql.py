@@ -5,6 +5,8 @@ converted with a double factor and timestamps truncated to whole epoch
 seconds exactly as the jobs do.
 """
 
+from fleetlens.plans.ingest_sql import TYPED_CTE as _CSV_TYPED
+
 # Clean readings, acceleration from the previous reading, and the five flags.
 FLAGGED_CTES = """
 clean AS (
@@ -188,3 +190,65 @@ FLEET_OVERVIEW = _with(
     "(SELECT CAST(count(*) AS BIGINT) FROM sdaily) AS vehicle_days, "
     "(SELECT round_even(avg(Safety_Score) * 100, 0) / 100 FROM scored) AS avg_score"
 )
+
+# Risk labels: the optimal split of the distinct scores into min(3, d) contiguous
+# groups (least total squared deviation), found by trying every pair of cuts.
+RISK_CTES = """
+, h AS (SELECT Safety_Score AS s, CAST(count(*) AS DOUBLE) AS n FROM scored GROUP BY 1),
+p AS (SELECT s, sum(n) OVER (ORDER BY s) AS cw, sum(n * s) OVER (ORDER BY s) AS c1,
+             sum(n * s * s) OVER (ORDER BY s) AS c2 FROM h),
+tot AS (SELECT sum(n) AS W, sum(n * s) AS S1, sum(n * s * s) AS S2, count(*) AS d, max(s) AS smax FROM h),
+cand AS (
+  SELECT a.s AS cut1, b.s AS cut2,
+         (a.c2 - a.c1 * a.c1 / a.cw) + ((b.c2 - a.c2) - (b.c1 - a.c1) * (b.c1 - a.c1) / (b.cw - a.cw))
+         + ((tot.S2 - b.c2) - (tot.S1 - b.c1) * (tot.S1 - b.c1) / (tot.W - b.cw)) AS sse
+  FROM p a, p b, tot WHERE a.s < b.s AND b.s < tot.smax
+),
+cuts AS (
+  SELECT CASE WHEN (SELECT d FROM tot) >= 3 THEN (SELECT cut1 FROM cand ORDER BY sse, cut1, cut2 LIMIT 1)
+              WHEN (SELECT d FROM tot) = 2 THEN (SELECT min(s) FROM h) END AS cut1,
+         CASE WHEN (SELECT d FROM tot) >= 3 THEN (SELECT cut2 FROM cand ORDER BY sse, cut1, cut2 LIMIT 1) END AS cut2
+),
+labelled AS (
+  SELECT scored.*, CAST(CASE WHEN cut1 IS NULL THEN 0 WHEN Safety_Score <= cut1 THEN 0
+                             WHEN cut2 IS NULL OR Safety_Score <= cut2 THEN 1 ELSE 2 END AS INTEGER) AS Risk_Cluster
+  FROM scored, cuts
+),
+risk AS (
+  SELECT *, CASE WHEN (SELECT count(*) FROM scored) = 1 THEN 'Unknown'
+                 ELSE ['High Risk', 'Medium Risk', 'Low Risk'][Risk_Cluster + 1] END AS Risk_Label
+  FROM labelled
+)
+"""
+
+RISK_BUCKETS = _with(RISK_CTES + "SELECT VehicleID, Safety_Score, Risk_Cluster, Risk_Label FROM risk")
+CLUSTER_MEAN_SCORES = _with(
+    RISK_CTES
+    + "SELECT Risk_Cluster, Risk_Label, CAST(count(*) AS BIGINT) AS vehicles, avg(Safety_Score) AS mean_score "
+    "FROM risk GROUP BY Risk_Cluster, Risk_Label"
+)
+RISK_DISTRIBUTION = _with(
+    RISK_CTES
+    + "SELECT Risk_Label, CAST(count(*) AS BIGINT) AS vehicles, "
+    "round_even(100.0 * count(*) / (SELECT count(*) FROM risk) * 10, 0) / 10 AS pct FROM risk GROUP BY Risk_Label "
+    "ORDER BY vehicles DESC, Risk_Label"
+)
+LABELLED_SUMMARY = _with(
+    RISK_CTES
+    + "SELECT VehicleID, OverSpeed_Count, Idle_Count, HighRPM_Count, Harsh_Accel_Count, Harsh_Brake_Count, "
+    "Total_Records, CAST(R AS BIGINT) AS Records, Safety_Score, Risk_Cluster, Risk_Label FROM risk"
+)
+
+# The same job over raw gateway CSV lines: lines parsed as the CSV ingest does,
+# readings ordered by device time, then file and line.
+
+_CSV_CLEAN = _CSV_TYPED.strip() + """,
+clean AS (
+  SELECT file_name, line_no, VehicleID, ts, gps_speed, rpm, CAST(ts AS DATE) AS Date FROM judged WHERE reason IS NULL
+),"""
+_CSV_FLAGGED = FLAGGED_CTES.strip()
+_CSV_FLAGGED = _CSV_CLEAN + "\n" + _CSV_FLAGGED[_CSV_FLAGGED.index("seq AS ("):]
+_CSV_FLAGGED = _CSV_FLAGGED.replace("ORDER BY ts, reading_id, gps_speed, rpm", "ORDER BY ts, file_name, line_no")
+CSV_LABELLED_SUMMARY = "WITH " + _CSV_FLAGGED + "\n" + RISK_CTES.strip() + """
+SELECT VehicleID, OverSpeed_Count, Idle_Count, HighRPM_Count, Harsh_Accel_Count, Harsh_Brake_Count,
+       Total_Records, CAST(R AS BIGINT) AS Records, Safety_Score, Risk_Cluster, Risk_Label FROM risk"""

@@ -12,6 +12,9 @@ from fleetlens.schemas import REPORT_DDL, REPORT_ORDER, schema_of
 log = logging.getLogger(__name__)
 
 
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def report_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -30,7 +33,8 @@ def write_report(df: DataFrame, root: str, name: str, format: str = "csv") -> st
     path = report_path(root, name)
     writer = out.write.mode("overwrite")
     if format == "csv":
-        writer.option("header", True).csv(path)
+        # Ids are exact text: keep leading and trailing spaces.
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(format).save(path)
     return path
@@ -47,7 +51,7 @@ def read_report(spark: SparkSession, root: str, name: str, format: str = "csv")
     try:
         reader = spark.read.schema(schema)
         if format == "csv":
-            df = reader.option("header", True).option("mode", "FAILFAST").csv(path)
+            df = reader.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
         else:
             df = reader.format(format).load(path)
         df.limit(1).collect()

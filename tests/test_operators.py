@@ -268,7 +268,8 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_dir):
     assert "EvalPython" not in plan
     df = safety.clean_readings(spark, f"{data_dir}/sf0.001")
     scan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "PushedFilters: [IsNotNull(VehicleID), IsNotNull(timestamp)" in scan
+    pushed = [line for line in scan.splitlines() if "PushedFilters" in line][0]
+    assert "IsNotNull(VehicleID)" in pushed and "GreaterThanOrEqual(gps_speed,0.0)" in pushed
 
 
 def test_derive_acceleration_ignores_extra_columns(spark):

@@ -32,7 +32,7 @@ typed AS (
          CASE WHEN isnan(TRY_CAST(trim(rpm) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(rpm) AS DOUBLE) END AS rpm
   FROM raw_feed
 ),
-judged AS (
+checked AS (
   SELECT *, CASE WHEN VehicleID IS NULL THEN 'missing_vehicle' WHEN gps_speed IS NULL THEN 'bad_speed'
                  WHEN rpm IS NULL THEN 'bad_rpm' WHEN ts IS NULL THEN 'bad_timestamp'
                  WHEN gps_speed < 0 THEN 'negative_speed' END AS reason
@@ -47,11 +47,11 @@ def _with(body: str) -> str:
 
 CSV_INGEST = _with(
     'SELECT file_name, line_no, VehicleID, ts AS "timestamp", CAST(ts AS DATE) AS Date, gps_speed, rpm '
-    "FROM judged WHERE reason IS NULL"
+    "FROM checked WHERE reason IS NULL"
 )
 REJECT_REASONS = _with(
     "SELECT file_name, line_no, reason, deviceID, timeStamp, speed_text AS gps_speed, rpm_text AS rpm "
-    "FROM judged WHERE reason IS NOT NULL"
+    "FROM checked WHERE reason IS NOT NULL"
 )
 NORMALIZE_COLUMNS = (
     "SELECT file_name, line_no, deviceID AS VehicleID, timeStamp AS timestamp_text, gps_speed, rpm FROM raw_feed"
@@ -61,7 +61,7 @@ FILE_INGEST_AUDIT = _with(
     "SELECT file_name, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS kept, "
     "CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected, "
     "min(ts) FILTER (WHERE reason IS NULL) AS first_ts, max(ts) FILTER (WHERE reason IS NULL) AS last_ts "
-    "FROM judged GROUP BY file_name"
+    "FROM checked GROUP BY file_name"
 )
 INGEST_COUNTS = _with(
     """
@@ -70,6 +70,6 @@ SELECT 'readings' AS source, CAST(count(*) AS BIGINT) AS rows_loaded,
             AND rpm IS NOT NULL AND NOT isnan(gps_speed) AND NOT isnan(rpm) AND gps_speed >= 0) AS BIGINT) AS rows_kept
 FROM readings
 UNION ALL
-SELECT 'raw_feed', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) FROM judged
+SELECT 'raw_feed', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) FROM checked
 """
 )

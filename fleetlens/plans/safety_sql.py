@@ -244,7 +244,7 @@ LABELLED_SUMMARY = _with(
 
 _CSV_CLEAN = _CSV_TYPED.strip() + """,
 clean AS (
-  SELECT file_name, line_no, VehicleID, ts, gps_speed, rpm, CAST(ts AS DATE) AS Date FROM judged WHERE reason IS NULL
+  SELECT file_name, line_no, VehicleID, ts, gps_speed, rpm, CAST(ts AS DATE) AS Date FROM checked WHERE reason IS NULL
 ),"""
 _CSV_FLAGGED = FLAGGED_CTES.strip()
 _CSV_FLAGGED = _CSV_CLEAN + "\n" + _CSV_FLAGGED[_CSV_FLAGGED.index("seq AS ("):]

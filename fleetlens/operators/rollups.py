@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.config import COUNT_COLUMNS, EVENTS
+from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, EVENTS, SafetyConfig
 
 
 def daily_summary(clean: DataFrame) -> DataFrame:
@@ -85,14 +85,11 @@ def vehicle_activity(clean: DataFrame) -> DataFrame:
     return agg.withColumn("avg_per_day", F.col("readings") / F.col("active_days"))
 
 
-def hourly_event_counts(clean: DataFrame, cfg=None) -> DataFrame:
+def hourly_event_counts(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per vehicle and UTC clock hour (tumbling window): readings, overspeed, idle and high-RPM counts.
 
     Works on batch and streaming frames alike.
     """
-    from fleetlens.config import DEFAULT_CONFIG
-
-    cfg = cfg or DEFAULT_CONFIG
     g = clean.groupBy("VehicleID", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("gps_speed") > cfg.overspeed_kmh).alias("overspeed"),
@@ -102,11 +99,8 @@ def hourly_event_counts(clean: DataFrame, cfg=None) -> DataFrame:
     return g.select("VehicleID", F.col("w.start").alias("window_start"), "readings", "overspeed", "idle", "high_rpm")
 
 
-def sliding_overspeed_share(clean: DataFrame, cfg=None) -> DataFrame:
+def sliding_overspeed_share(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Share of each vehicle's readings above the speed limit in 1-hour windows sliding every 15 minutes."""
-    from fleetlens.config import DEFAULT_CONFIG
-
-    cfg = cfg or DEFAULT_CONFIG
     g = clean.groupBy("VehicleID", F.window("timestamp", "1 hour", "15 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("gps_speed") > cfg.overspeed_kmh).alias("overspeed"),

@@ -44,12 +44,13 @@ def ingest_csv_lines(raw: DataFrame, clean_out: str, quarantine_out: str | None
     Missing vehicle, speed or RPM columns stop the job with an error naming them.
     """
     split = cleaning.split_csv_lines(raw)
-    counts = split.agg(F.count(F.lit(1)).alias("loaded"), F.count_if(F.col("reason").isNull()).alias("kept")).first()
-    log.info("csv ingest: %d rows loaded, %d rows kept", counts["loaded"], counts["kept"])
     kept_lines(split).write.mode("overwrite").parquet(clean_out)
     if quarantine_out:
         rejected_lines(split).write.mode("overwrite").parquet(quarantine_out)
-    return raw.sparkSession.read.parquet(clean_out)
+    written = raw.sparkSession.read.parquet(clean_out)
+    # Row counts need no parsing: the raw table and the written table are counted as stored.
+    log.info("csv ingest: %d rows loaded, %d rows kept", raw.count(), written.count())
+    return written
 
 
 def csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

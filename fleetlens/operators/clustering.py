@@ -204,6 +204,52 @@ def _lloyd_step(blocks, dim: int, centers: dict[int, np.ndarray]):
     return blocks.map(partial).treeReduce(add, depth=_tree_depth(blocks))
 
 
+def _sample_points(blocks, dim: int, target: int, seed: int):
+    """A hash-chosen sample of about ``target`` distinct points (with their weights).
+
+    The draw depends only on a point's coordinates, so it is the same however
+    the points are partitioned; its size is bounded by ``target``, not the data.
+    """
+    n = blocks.map(lambda b: len(b[1])).sum()
+    frac = 1.0 if n <= target else target / float(n)
+
+    def pick(block):
+        X, w = block
+        keep = _point_uniform(X, seed, -1) < frac
+        return [(X[keep], w[keep])]
+
+    parts = blocks.flatMap(pick).collect()
+    X = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, dim))
+    w = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0)
+    order = np.lexsort(X.T[::-1]) if len(X) else np.arange(0)
+    return X[order], w[order]
+
+
+def _local_kmeans(X: np.ndarray, w: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+    """Seeded k-means++ and Lloyd on a small weighted sample, used only to start the full fit."""
+    rng = np.random.default_rng(seed)
+    if len(X) == 0:
+        return np.zeros((0, X.shape[1] if X.ndim == 2 else 0))
+    centers = [X[rng.choice(len(X), p=w / w.sum())]]
+    for _ in range(1, k):
+        d2 = _sqdists(X, np.asarray(centers)).min(axis=1) * w
+        if d2.sum() <= 0:
+            break
+        centers.append(X[rng.choice(len(X), p=d2 / d2.sum())])
+    C = np.asarray(centers, dtype=np.float64)
+    for _ in range(max_iter):
+        a = _sqdists(X, C).argmin(axis=1)
+        W = np.bincount(a, weights=w, minlength=len(C))
+        new = C.copy()
+        for d in range(X.shape[1]):
+            s = np.bincount(a, weights=w * X[:, d], minlength=len(C))
+            new[W > 0, d] = s[W > 0] / W[W > 0]
+        if np.array_equal(new, C):
+            break
+        C = new
+    return C
+
+
 def _renumber(centers, sizes):
     order = sorted(range(len(centers)), key=lambda j: tuple(centers[j]))
     return tuple(tuple(centers[j]) for j in order), tuple(sizes[j] for j in order)
@@ -217,12 +263,16 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 300,
     weight: str | None = None,
+    sample_size: int = 20000,
 ) -> dict[int, KMeansResult]:
     """Best of ``restarts`` seeded k-means++ runs, Lloyd-iterated to a fixed point, for each k.
 
     ``points`` holds the standardized features (and an optional weight, e.g.
-    the multiplicity of a distinct point).  All runs advance together: one
-    Spark pass per k-means++ draw and one per Lloyd iteration.  Returns
+    the multiplicity of a distinct point).  Runs are seeded by k-means++ and
+    Lloyd on a hash-chosen sample of at most about ``sample_size`` points (or,
+    with ``sample_size=0``, by k-means++ draws over all points, one pass per
+    draw).  Then all runs advance together on the full data, one Spark pass
+    per Lloyd iteration, until no centroid moves.  Returns
     centroids renumbered by ascending coordinates, the total weighted squared
     distance and cluster sizes.
     """
@@ -235,13 +285,20 @@ def fit_kmeans(
     blocks = _to_blocks(pts.repartition(parallelism), zcols)
     try:
         runs = [(k, seed + r) for k in ks for r in range(restarts)]
-        chosen: dict[int, list] = {i: [] for i in range(len(runs))}
-        for step in range(max(ks)):
-            todo = {i: s for i, (k, s) in enumerate(runs) if step < k}
-            got = _seed_step(blocks, dim, {i: chosen[i] for i in todo}, todo, step)
-            for i, p in got.items():
-                chosen[i].append(p)
-        centers = {i: np.asarray(c, dtype=np.float64) for i, c in chosen.items() if c}
+        if sample_size and sample_size > 0:
+            # Start every run from k-means++ and Lloyd on a bounded sample; the
+            # full-data Lloyd passes below then only finish the convergence.
+            SX, Sw = _sample_points(blocks, dim, sample_size, seed)
+            centers = {i: _local_kmeans(SX, Sw, k, s, max_iter) for i, (k, s) in enumerate(runs)}
+            centers = {i: c for i, c in centers.items() if len(c)}
+        else:
+            chosen: dict[int, list] = {i: [] for i in range(len(runs))}
+            for step in range(max(ks)):
+                todo = {i: s for i, (k, s) in enumerate(runs) if step < k}
+                got = _seed_step(blocks, dim, {i: chosen[i] for i in todo}, todo, step)
+                for i, p in got.items():
+                    chosen[i].append(p)
+            centers = {i: np.asarray(c, dtype=np.float64) for i, c in chosen.items() if c}
         cost = {i: math.inf for i in centers}
         sizes = {i: np.zeros(len(c)) for i, c in centers.items()}
         active = set(centers)
@@ -384,7 +441,10 @@ def risk_buckets(scored: DataFrame) -> DataFrame:
     solved in one pandas task and only the cut points reach the driver.  A
     single vehicle gets cluster 0 and 'Unknown'; no vehicles give no rows.
     """
-    base = scored.select("VehicleID", "Safety_Score")
+    from fleetlens.operators.sequence import materialize
+
+    # The scores feed three steps (histogram size, cut search, labels); write them once.
+    base = materialize(scored.select("VehicleID", "Safety_Score"))
     hist = base.groupBy("Safety_Score").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     stats = hist.agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d")).first()
     n = int(stats["n"] or 0)

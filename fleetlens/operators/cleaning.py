@@ -106,6 +106,22 @@ def keep_condition() -> Column:
     )
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drop readings with a null (or NaN) vehicle, speed or RPM."""
+    speed, rpm = nan_to_null(F.col("gps_speed")), nan_to_null(F.col("rpm"))
+    return df.filter(F.col("VehicleID").isNotNull() & speed.isNotNull() & rpm.isNotNull())
+
+
+def drop_untimed(df: DataFrame) -> DataFrame:
+    """Drop readings whose time did not parse."""
+    return df.filter(F.col("timestamp").isNotNull())
+
+
+def drop_negative_speed(df: DataFrame) -> DataFrame:
+    """Keep speeds at or above 0 (RPM has no range check)."""
+    return df.filter(F.col("gps_speed") >= 0)
+
+
 def with_date(df: DataFrame) -> DataFrame:
     """Calendar day of the reading (session time zone; the jobs pin it to UTC)."""
     return df.withColumn("Date", F.to_date("timestamp"))
@@ -116,7 +132,8 @@ def clean_readings(df: DataFrame, formats: tuple[str, ...] = TIME_FORMATS) -> Da
 
     RPM has no range check and repeated rows all stay.
     """
-    return with_date(typed_readings(df, formats).filter(keep_condition()))
+    typed = typed_readings(df, formats)
+    return with_date(drop_negative_speed(drop_untimed(drop_incomplete(typed))))
 
 
 def clean_typed(df: DataFrame) -> DataFrame:

@@ -329,6 +329,11 @@ def fit_kmeans(
         blocks.unpersist()
 
 
+def driving_features(df: DataFrame) -> DataFrame:
+    """Speed and RPM of every reading that has both, as fed to clustering and correlation."""
+    return df.select(F.col("gps_speed").cast("double"), F.col("rpm").cast("double")).dropna()
+
+
 def weighted_points(df: DataFrame, scaling: Scaling) -> DataFrame:
     """Distinct (speed, rpm) points with their multiplicity, standardized.
 
@@ -381,7 +386,7 @@ def driving_model(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> Drivi
 
 def driving_clusters(clean: DataFrame, model: DrivingModel) -> DataFrame:
     """Every clean reading's raw speed and RPM with its driving cluster (empty without a model)."""
-    base = clean.select(F.col("gps_speed").cast("double"), F.col("rpm").cast("double"))
+    base = driving_features(clean)
     if model.result is None:
         return base.limit(0).withColumn("Cluster", F.lit(None).cast("int"))
     return model.assign(base)
@@ -466,12 +471,30 @@ def risk_buckets(scored: DataFrame) -> DataFrame:
             cluster = cluster.when(score <= F.lit(cuts["b1"]), F.lit(1)).otherwise(F.lit(2))
         else:
             cluster = cluster.otherwise(F.lit(1))
-    labels = F.array(*[F.lit(s) for s in RISK_LABELS])
-    return base.withColumn("Risk_Cluster", cluster.cast("int")).withColumn(
-        "Risk_Label", F.element_at(labels, F.least(F.col("Risk_Cluster") + 1, F.lit(3)))
+    clustered = base.withColumn("Risk_Cluster", cluster.cast("int"))
+    means = clustered.groupBy("Risk_Cluster").agg(F.avg("Safety_Score").alias("mean_score"))
+    return attach_risk_labels(clustered, rank_risk_clusters(means)).select(
+        "VehicleID", "Safety_Score", "Risk_Cluster", "Risk_Label"
     )
 
 
+def rank_risk_clusters(means: DataFrame) -> DataFrame:
+    """Name clusters from the lowest mean score up: High, Medium, Low Risk; later ranks reuse the last.
+
+    ``means`` has one row per cluster (at most three), so the window over it is tiny.
+    """
+    from pyspark.sql import Window
+
+    rank = F.row_number().over(Window.orderBy("mean_score", "Risk_Cluster"))
+    labels = F.array(*[F.lit(s) for s in RISK_LABELS])
+    return means.select("Risk_Cluster", F.element_at(labels, F.least(rank, F.lit(len(RISK_LABELS)))).alias("Risk_Label"))
+
+
+def attach_risk_labels(clustered: DataFrame, labels: DataFrame) -> DataFrame:
+    """Look up each vehicle's label by its cluster (``labels`` has one row per cluster)."""
+    return clustered.join(F.broadcast(labels), "Risk_Cluster", "left")
+
+
 def cluster_mean_scores(labelled: DataFrame) -> DataFrame:
     """Per risk cluster: its label, vehicles and mean score."""
     return labelled.groupBy("Risk_Cluster", "Risk_Label").agg(

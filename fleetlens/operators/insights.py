@@ -58,10 +58,21 @@ def leading_speed_trends(daily: DataFrame, n: int = 3) -> DataFrame:
     ``n`` rows (broadcast, size fixed by ``n``) selects their days.
     """
     first = daily.select("VehicleID").distinct().orderBy("VehicleID").limit(n)
-    sel = daily.join(F.broadcast(first), "VehicleID", "left_semi")
+    sel = for_vehicles(daily, first)
     return sel.select("VehicleID", "Date", "Avg_Speed", "Max_Speed").orderBy("VehicleID", "Date")
 
 
+def for_vehicles(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Rows of the chosen vehicles (a semi join; ``vehicles`` must be small and bounded)."""
+    return daily.join(F.broadcast(vehicles.select("VehicleID")), "VehicleID", "left_semi")
+
+
+def event_comparison(summary: DataFrame) -> DataFrame:
+    """Whichever of the five count columns exist, in long form: VehicleID, Event, Count."""
+    present = [c for c in COUNT_COLUMNS if c in summary.columns]
+    return summary.unpivot("VehicleID", present, "Event", "Count")
+
+
 def _pearson(a: Column, b: Column, sa: Column, sb: Column, cov: Column) -> Column:
     return F.when((sa > 0) & (sb > 0), cov / (sa * sb))
 

@@ -129,8 +129,9 @@ def sliding_overspeed_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vehicle summary's five counts in long form."""
-    summary = rollups.safety_summary(daily_counts(spark, sf_dir))
-    return summary.unpivot("VehicleID", list(COUNT_COLUMNS), "Event", "Count")
+    from fleetlens.operators.insights import event_comparison as long_form
+
+    return long_form(rollups.safety_summary(daily_counts(spark, sf_dir)))
 
 
 def fleet_overview(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,12 @@ def report_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def order_report(df: DataFrame, name: str) -> DataFrame:
+    """Sort a report as it is stored: daily tables by vehicle and date, the summary by vehicle."""
+    order = REPORT_ORDER[name]
+    return df.orderBy(*order) if order else df
+
+
 def write_report(df: DataFrame, root: str, name: str, format: str = "csv") -> str:
     """Replace report ``name`` under ``root`` (overwrite, never append).
 
@@ -27,9 +33,7 @@ def write_report(df: DataFrame, root: str, name: str, format: str = "csv") -> st
     """
     schema = schema_of(REPORT_DDL[name])
     out = df.select(*[df[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
-    order = REPORT_ORDER[name]
-    if order:
-        out = out.orderBy(*order)
+    out = order_report(out, name)
     path = report_path(root, name)
     writer = out.write.mode("overwrite")
     if format == "csv":

@@ -28,6 +28,15 @@ def time_bucket(time_col: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(float(bucket_seconds) * 1_000_000.0))
 
 
+def _tiebreak(df: DataFrame, used: list[str]) -> list[str]:
+    """Columns of atomic type not already in the ordering, to break remaining ties."""
+    return [
+        f"`{name}`"
+        for name, dtype in df.dtypes
+        if name not in used and not dtype.startswith(("array", "map", "struct", "variant"))
+    ]
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -42,32 +51,39 @@ def with_previous(
 
     ``order`` must start with ``time_col``.  Rows equal on every ``order``
     column must be equal on every carried column (they are interchangeable).
+
+    One window per (key, bucket) gives every row but a bucket's first its
+    previous row.  The first and last row of each bucket (at most two rows per
+    bucket) then go through a per-key window ordered by bucket, which hands
+    each first row the last row of the key's previous non-empty bucket.  The
+    two parts are unioned, so there is no join, and both read the same
+    shuffle of the input.
     """
     key, order, carry = list(key), list(order), list(carry)
     if order[0] != time_col:
         raise ValueError("the ordering must start with the bucketing time column")
     t = df.withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
-    w = Window.partitionBy(*key, BUCKET).orderBy(*order)
+    # The window runs once per branch; ordering on every other column as well
+    # makes both runs place rows the same way (only identical rows stay tied).
+    w = Window.partitionBy(*key, BUCKET).orderBy(*order, *_tiebreak(df, [*key, *order]))
     within = t.select(
         "*",
         (F.row_number().over(w) == 1).alias(_FIRST),
+        F.lead(F.lit(1)).over(w).isNull().alias(_LAST),
         *[F.lag(c).over(w).alias(f"_in_{i}") for i, c in enumerate(carry)],
     )
-    # Last row of each (key, bucket): the greatest order key.  Aggregating the
-    # window's output reuses its (key, bucket) shuffle.
-    last_fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    last_fields += [F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]
-    last = within.groupBy(*key, BUCKET).agg(F.max(F.struct(*last_fields)).alias(_LAST))
-    wb = Window.partitionBy(*key).orderBy(BUCKET)
-    patch = last.select(*key, BUCKET, F.lag(_LAST).over(wb).alias(_LAST)).select(
-        *key, BUCKET, *[F.col(_LAST)[f"_c{i}"].alias(f"_pt_{i}") for i in range(len(carry))]
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    rest = within.filter(~F.col(_FIRST)).select(
+        *cols, *[F.col(f"_in_{i}").alias(prefix + c) for i, c in enumerate(carry)]
     )
-    joined = within.join(patch, on=[*key, BUCKET], how="left")
-    prev = [
-        F.when(F.col(_FIRST), F.col(f"_pt_{i}")).otherwise(F.col(f"_in_{i}")).alias(prefix + c)
-        for i, c in enumerate(carry)
-    ]
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], *prev)
+    wb = Window.partitionBy(*key).orderBy(BUCKET, _LAST)
+    edges = within.filter(F.col(_FIRST) | F.col(_LAST)).select(
+        "*", *[F.lag(c).over(wb).alias(f"_pt_{i}") for i, c in enumerate(carry)]
+    )
+    firsts = edges.filter(F.col(_FIRST)).select(
+        *cols, *[F.col(f"_pt_{i}").alias(prefix + c) for i, c in enumerate(carry)]
+    )
+    return rest.unionByName(firsts)
 
 
 def with_running_sum(
@@ -82,13 +98,20 @@ def with_running_sum(
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
     Same bucketing as ``with_previous``: per-bucket running sums plus the
-    total of all earlier buckets of the key.
+    total of all earlier buckets of the key.  Rows tied on the whole order
+    are summed largest value first.
     """
     key, order = list(key), list(order)
     if order[0] != time_col:
         raise ValueError("the ordering must start with the bucketing time column")
     t = df.withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
-    w = Window.partitionBy(*key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Among rows tied on the whole order (copies), the one that counts comes
+    # first: a copy's start mark is set only on the copy placed first.
+    w = (
+        Window.partitionBy(*key, BUCKET)
+        .orderBy(*order, F.col(value).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     within = t.withColumn("_rs_in", F.sum(value).over(w))
     totals = within.groupBy(*key, BUCKET).agg(F.sum(value).alias("_rs_b"))
     wb = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -36,7 +36,7 @@ TRIP_SESSIONS = _with(
   SELECT *, CASE WHEN prev_ts IS NULL OR (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 > 600 THEN 1 ELSE 0 END AS new_trip
   FROM seq
 ), trips AS (
-  SELECT *, sum(new_trip) OVER (PARTITION BY VehicleID ORDER BY ts, reading_id, gps_speed, rpm ROWS UNBOUNDED PRECEDING) AS trip
+  SELECT *, sum(new_trip) OVER (PARTITION BY VehicleID ORDER BY ts, reading_id, gps_speed, rpm, new_trip DESC ROWS UNBOUNDED PRECEDING) AS trip
   FROM gaps
 )
 SELECT VehicleID, min(ts) AS trip_start, max(ts) AS trip_end, CAST(count(*) AS BIGINT) AS readings,

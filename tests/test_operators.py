@@ -275,3 +275,27 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_dir):
 def test_derive_acceleration_ignores_extra_columns(spark):
     out = derive_acceleration(_edges(spark).withColumn("extra", F.lit("x")))
     assert "extra" in out.columns and out.count() == 13
+
+
+@pytest.mark.parametrize("bucket", [900, 1])
+def test_trips_and_episodes_with_copies(spark, bucket):
+    from fleetlens.operators.sessions import event_episodes, trip_sessions
+
+    cfg = SafetyConfig(sequence_bucket_seconds=bucket)
+    # Made-up readings for the test: an exact copy opens each trip, then a gap over ten minutes.
+    rows = [
+        (1, "V", ts("2024-03-04 10:00:00"), 90.0, 2000.0),
+        (1, "V", ts("2024-03-04 10:00:00"), 90.0, 2000.0),
+        (2, "V", ts("2024-03-04 10:00:05"), 95.0, 2000.0),
+        (3, "V", ts("2024-03-04 10:00:10"), 20.0, 2000.0),
+        (4, "V", ts("2024-03-04 10:20:00"), 85.0, 2000.0),
+        (4, "V", ts("2024-03-04 10:20:00"), 85.0, 2000.0),
+    ]
+    df = cleaning.clean_typed(spark.createDataFrame(rows, TYPED))
+    trips = sorted((r["trip_start"], r["readings"]) for r in trip_sessions(df, cfg=cfg).collect())
+    assert trips == [(ts("2024-03-04 10:00:00"), 4), (ts("2024-03-04 10:20:00"), 2)]
+    eps = sorted(
+        (r["episode_no"], r["readings"])
+        for r in event_episodes(flagged_readings(df, cfg=cfg), cfg=cfg).filter("Event = 'OverSpeed'").collect()
+    )
+    assert eps == [(1, 3), (2, 2)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
 from fleetlens.operators.cleaning import clean_typed, split_csv_lines
 from fleetlens.operators.motion import READING_ORDER, flagged_readings
-from fleetlens.operators.rollups import safety_daily, safety_summary
+from fleetlens.operators.rollups import hourly_event_counts, safety_daily, safety_summary
 from fleetlens.operators.scoring import score_safety
 from fleetlens.plans.ingest import kept_lines
 from fleetlens.schemas import RAW_FEED_DDL, READINGS_DDL
@@ -58,6 +58,22 @@ def stream_daily_summary(
     return spark.read.parquet(table).select("VehicleID", "Date", "Avg_Speed", "Max_Speed", "Avg_RPM", "Max_RPM", "Records")
 
 
+def stream_hourly_event_counts(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Per vehicle and UTC clock hour (tumbling windows): readings and overspeed, idle and
+    high-RPM counts.  Late readings update their hour; each micro-batch's updated windows are
+    upserted into ``table``, partitioned by the window's day."""
+    agg = hourly_event_counts(clean_typed(readings_stream(spark, landing, files_per_batch)))
+
+    def upsert(batch: DataFrame, _epoch: int) -> None:
+        rows = batch.withColumn("day", F.to_date("window_start"))
+        upsert_partitions(batch.sparkSession, table, rows, ["VehicleID", "window_start"], "day")
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return spark.read.parquet(table).select("VehicleID", "window_start", "readings", "overspeed", "idle", "high_rpm")
+
+
 def stream_dedupe(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Emit each message id once, with its earliest-arriving copy.
 

@@ -204,6 +204,10 @@ def _lloyd_step(blocks, dim: int, centers: dict[int, np.ndarray]):
     return blocks.map(partial).treeReduce(add, depth=_tree_depth(blocks))
 
 
+# Lloyd steps on the sample: it only seeds the full-data fit, which runs to a fixed point.
+_SAMPLE_ITERATIONS = 30
+
+
 def _sample_points(blocks, dim: int, target: int, seed: int):
     """A hash-chosen sample of about ``target`` distinct points (with their weights).
 
@@ -289,7 +293,7 @@ def fit_kmeans(
             # Start every run from k-means++ and Lloyd on a bounded sample; the
             # full-data Lloyd passes below then only finish the convergence.
             SX, Sw = _sample_points(blocks, dim, sample_size, seed)
-            centers = {i: _local_kmeans(SX, Sw, k, s, max_iter) for i, (k, s) in enumerate(runs)}
+            centers = {i: _local_kmeans(SX, Sw, k, s, _SAMPLE_ITERATIONS) for i, (k, s) in enumerate(runs)}
             centers = {i: c for i, c in centers.items() if len(c)}
         else:
             chosen: dict[int, list] = {i: [] for i in range(len(runs))}

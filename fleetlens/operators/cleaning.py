@@ -76,6 +76,21 @@ def resolve_time_column(df: DataFrame, formats: tuple[str, ...] = TIME_FORMATS)
     return df.select(*others, parsed.alias("timestamp"))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy text parsing.
+
+    A small export (one file, one row group) arrives as a single partition and
+    would be parsed by one task; large inputs already have more partitions than
+    cores and are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_readings(df: DataFrame, formats: tuple[str, ...] = TIME_FORMATS) -> DataFrame:
     """Resolve aliases and types without dropping anything.
 
@@ -83,6 +98,8 @@ def typed_readings(df: DataFrame, formats: tuple[str, ...] = TIME_FORMATS) -> Da
     Speed and RPM become doubles (unreadable text and NaN become null).
     """
     df = require_columns(normalize_columns(df))
+    if any(t == "string" for c, t in df.dtypes if c in ("gps_speed", "rpm", *TIME_COLUMNS)):
+        df = spread_for_parsing(df)
     df = resolve_time_column(df, formats)
     dtypes = dict(df.dtypes)
     vehicle = F.col("VehicleID").cast("string")

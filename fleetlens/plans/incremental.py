@@ -97,38 +97,36 @@ def incremental_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_safety_batch(
-    spark: SparkSession, readings_path: str, counts_path: str, batch: DataFrame, batch_id: str, cfg: SafetyConfig = DEFAULT_CONFIG
+    spark: SparkSession, received: DataFrame, counts_path: str, batch: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG
 ) -> None:
-    """Store one batch of readings and recompute the daily safety counts it can change.
+    """Recompute the daily safety counts one batch can change and upsert them.
 
     A new reading changes its own flags and the acceleration of its vehicle's
     next reading, possibly on another day; so the vehicles in the batch are
-    reflagged over everything received so far, and their vehicle-days are
-    upserted.  Storing the batch overwrites its own partition, so replays are
-    harmless.
+    reflagged over everything received so far (``received``) and their
+    vehicle-days are upserted.  The rows written are full values, not
+    increments, so replaying a batch changes nothing.
     """
-    (
-        batch.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(readings_path)
-    )
-    stored = spark.read.parquet(readings_path)
     vehicles = clean_typed(batch).select("VehicleID").distinct()
-    history = clean_typed(stored.drop("batch")).join(vehicles, "VehicleID", "left_semi")
+    history = clean_typed(received).join(vehicles, "VehicleID", "left_semi")
     counts = safety_daily(flagged_readings(history, READING_ORDER, cfg))
     upsert_partitions(spark, counts_path, counts, ["VehicleID", "Date"], "Date")
 
 
 def run_safety_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """Apply every arrival batch not yet applied; return the stored daily safety counts."""
+    """Apply every arrival batch not yet applied; return the stored daily safety counts.
+
+    ``readings`` is the arrival log itself: the history for a batch is every
+    row that arrived on or before its day.
+    """
     counts_path, batches = f"{root}/safety_daily", BatchLog(spark, f"{root}/applied")
     done = batches.applied()
+    arrival = F.to_date("received_at")
     for day in arrival_batches(readings):
         if day in done:
             continue
-        merge_safety_batch(spark, f"{root}/readings", counts_path, _batch(readings, day), day)
+        received = readings.filter(arrival <= F.lit(day).cast("date"))
+        merge_safety_batch(spark, received, counts_path, _batch(readings, day))
         batches.record(day)
     return spark.read.parquet(counts_path).select("VehicleID", "Date", *COUNT_COLUMNS, "Records")
 

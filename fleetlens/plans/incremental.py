@@ -10,6 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
 from fleetlens.operators.cleaning import clean_typed
@@ -17,7 +18,7 @@ from fleetlens.operators.motion import READING_ORDER, flagged_readings
 from fleetlens.operators.rollups import safety_daily
 from fleetlens.plans.common import load
 from fleetlens.sources.storage import job_path
-from fleetlens.sources.tables_store import BatchLog, upsert_partitions
+from fleetlens.sources.tables_store import BatchLog, read_or_empty, upsert_partitions
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,21 @@ def _batch(readings: DataFrame, day: str) -> DataFrame:
     return readings.filter(F.to_date("received_at") == F.lit(day).cast("date"))
 
 
-def merge_daily_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> None:
+STATE_SCHEMA = (
+    "VehicleID STRING, Date DATE, sum_speed DOUBLE, Max_Speed DOUBLE, sum_rpm DOUBLE, Max_RPM DOUBLE, "
+    "Records BIGINT, last_batch STRING"
+)
+_SUMS = ("sum_speed", "sum_rpm", "Records")
+_MAXES = ("Max_Speed", "Max_RPM")
+
+
+def merge_daily_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: str) -> None:
     """Fold one batch of readings into the stored daily state by (VehicleID, Date).
 
-    The batch's partial aggregates (sums, maxima, counts) are stored under
-    their own batch partition, and the touched keys are recomputed from all
-    stored partials, so replaying a batch gives the same state.
+    The state keeps sums, maxima and counts, and the last batch that changed
+    each row.  Batches are applied in arrival order, so a row whose last batch
+    is this one or later already holds it: a replayed batch changes nothing.
+    Only the Date partitions the batch touches are rewritten.
     """
     part = clean_typed(batch).groupBy("VehicleID", "Date").agg(
         F.sum("gps_speed").alias("sum_speed"),
@@ -47,23 +57,32 @@ def merge_daily_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         F.max("rpm").alias("Max_RPM"),
         F.count(F.lit(1)).alias("Records"),
     )
+    keys = ["VehicleID", "Date"]
+    state = read_or_empty(spark, state_path, T.StructType.fromDDL(STATE_SCHEMA))
+    old = state.join(part.select("Date").distinct(), "Date", "left_semi").alias("o")
+    new = part.alias("n")
+    j = old.join(new, keys, "full_outer")
+    fresh = F.col("n.Records").isNotNull() & (F.col("o.last_batch").isNull() | (F.col("o.last_batch") < batch_id))
+    merged = [
+        F.when(fresh, F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
+        for c in _SUMS
+    ] + [
+        F.when(fresh, F.greatest(F.col(f"o.{c}"), F.col(f"n.{c}"))).otherwise(F.col(f"o.{c}")).alias(c)
+        for c in _MAXES
+    ]
+    out = j.select(
+        *keys,
+        *merged,
+        F.when(fresh, F.lit(batch_id)).otherwise(F.col("o.last_batch")).alias("last_batch"),
+    )
     (
-        part.withColumn("batch", F.lit(batch_id))
+        out.select("VehicleID", "Date", "sum_speed", "Max_Speed", "sum_rpm", "Max_RPM", "Records", "last_batch")
+        .repartition("Date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(f"{root}/daily_partials")
-    )
-    partials = spark.read.parquet(f"{root}/daily_partials")
-    touched = partials.filter(F.col("batch") == batch_id).select("VehicleID", "Date")
-    combined = partials.join(touched, ["VehicleID", "Date"], "left_semi").groupBy("VehicleID", "Date").agg(
-        F.sum("sum_speed").alias("sum_speed"),
-        F.max("Max_Speed").alias("Max_Speed"),
-        F.sum("sum_rpm").alias("sum_rpm"),
-        F.max("Max_RPM").alias("Max_RPM"),
-        F.sum("Records").cast("bigint").alias("Records"),
+        .partitionBy("Date")
+        .parquet(state_path)
     )
-    upsert_partitions(spark, f"{root}/daily_state", combined, ["VehicleID", "Date"], "Date")
 
 
 def daily_from_state(state: DataFrame) -> DataFrame:
@@ -85,7 +104,7 @@ def run_daily_merge(spark: SparkSession, readings: DataFrame, root: str) -> Data
     for day in arrival_batches(readings):
         if day in done:
             continue
-        merge_daily_batch(spark, root, _batch(readings, day), day)
+        merge_daily_batch(spark, f"{root}/daily_state", _batch(readings, day), day)
         batches.record(day)
     return daily_from_state(spark.read.parquet(f"{root}/daily_state"))
 

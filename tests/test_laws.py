@@ -80,7 +80,7 @@ def test_incremental_merge_resumes_and_replays(spark, tmp_root):
     first_day = df.filter(F.to_date("received_at") == F.lit("2024-03-04").cast("date"))
     incremental.run_daily_merge(spark, first_day, tmp_root)  # a run stopped after one batch
     resumed = incremental.run_daily_merge(spark, df, tmp_root).toPandas()
-    incremental.merge_daily_batch(spark, tmp_root, first_day, "2024-03-04")  # a replayed batch
+    incremental.merge_daily_batch(spark, f"{tmp_root}/daily_state", first_day, "2024-03-04")  # a replayed batch
     replayed = incremental.daily_from_state(spark.read.parquet(f"{tmp_root}/daily_state")).toPandas()
     from fleetlens.operators.cleaning import clean_typed
     from fleetlens.operators.rollups import daily_summary

@@ -34,6 +34,10 @@ def _batch(readings: DataFrame, day: str) -> DataFrame:
     return readings.filter(F.to_date("received_at") == F.lit(day).cast("date"))
 
 
+# Version of the stored state's layout; a new layout starts from empty state
+# instead of misreading the old one.
+STATE_LAYOUT = "layout-2"
+
 STATE_SCHEMA = (
     "VehicleID STRING, Date DATE, sum_speed DOUBLE, Max_Speed DOUBLE, sum_rpm DOUBLE, Max_RPM DOUBLE, "
     "Records BIGINT, last_batch STRING"
@@ -111,7 +115,7 @@ def run_daily_merge(spark: SparkSession, readings: DataFrame, root: str) -> Data
 
 def incremental_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily summary kept current batch by batch; resumes where a stopped run left off."""
-    root = job_path(spark, "incremental_daily_merge", sf_dir)
+    root = job_path(spark, "incremental_daily_merge", sf_dir, STATE_LAYOUT)
     return run_daily_merge(spark, load(spark, sf_dir, "readings"), root)
 
 
@@ -152,5 +156,5 @@ def run_safety_merge(spark: SparkSession, readings: DataFrame, root: str) -> Dat
 
 def incremental_safety_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily safety counts kept current batch by batch, including late readings."""
-    root = job_path(spark, "incremental_safety_merge", sf_dir)
+    root = job_path(spark, "incremental_safety_merge", sf_dir, STATE_LAYOUT)
     return run_safety_merge(spark, load(spark, sf_dir, "readings"), root)

@@ -69,7 +69,12 @@ def test_readings_are_shuffled_once(spark, data_dir):
     df = safety.safety_daily(spark, f"{data_dir}/sf0.001")
     flagged = safety.flag_events(spark, f"{data_dir}/sf0.001")
     flagged.collect()
-    plan = spark._jvm.PythonSQLUtils.explainString(flagged._jdf.queryExecution(), "formatted").split("== Initial Plan ==")[0]
+    text = spark._jvm.PythonSQLUtils.explainString(flagged._jdf.queryExecution(), "formatted")
+    plan = text.split("== Initial Plan ==")[0]
     assert plan.count("Scan parquet ") == 1
     assert "ReusedExchange" in plan
+    # The readings shuffle is keyed by vehicle and time bucket, so a hot vehicle spans many tasks.
+    import re
+
+    assert re.search(r"hashpartitioning\(VehicleID#\d+, _seq_bucket#\d+", text)
     assert df.count() > 0

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.config import DEFAULT_CONFIG, EVENTS, SafetyConfig
+from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, EVENTS, KMH_TO_MPS, SafetyConfig
+from fleetlens.functions.flags import flag_columns
+from fleetlens.functions.score import nonzero_records, safety_score
 from fleetlens.functions.timeparse import epoch_seconds, seconds_between
 from fleetlens.operators.motion import READING_ORDER
 from fleetlens.operators.sequence import materialize, with_previous, with_running_sum
@@ -83,3 +85,26 @@ def daily_distance(clean: DataFrame, order: Sequence[str] = READING_ORDER, cfg:
         F.coalesce(F.sum("_km"), F.lit(0.0)).alias("distance_km"),
         F.count_if(F.col("_ok")).alias("pairs"),
     )
+
+
+def vehicle_day_report(clean: DataFrame, order: Sequence[str] = READING_ORDER, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per vehicle and day: readings, mean and max speed, estimated kilometres, the five
+    event counts and the day's safety score.
+
+    Acceleration and distance both need the previous reading, so one bucketed
+    lookup feeds both, and one aggregation builds the row.
+    """
+    x = clean.withColumn("speed_mps", F.col("gps_speed") * F.lit(KMH_TO_MPS))
+    x = with_previous(x, ["VehicleID"], order, ["timestamp", "speed_mps", "gps_speed"], cfg.sequence_bucket_seconds)
+    dt = epoch_seconds("timestamp") - epoch_seconds("prev_timestamp")
+    x = x.withColumn("acceleration", F.when(dt > 0, (F.col("speed_mps") - F.col("prev_speed_mps")) / dt))
+    near = F.col("prev_timestamp").isNotNull() & (dt > 0) & (dt <= cfg.distance_max_gap_seconds)
+    x = x.withColumns(flag_columns(cfg)).withColumn("_km", F.when(near, F.col("prev_gps_speed") * dt / F.lit(3600.0)))
+    g = x.groupBy("VehicleID", "Date").agg(
+        F.count(F.lit(1)).alias("Records"),
+        F.avg("gps_speed").alias("Avg_Speed"),
+        F.max("gps_speed").alias("Max_Speed"),
+        F.coalesce(F.sum("_km"), F.lit(0.0)).alias("distance_km"),
+        *[F.sum(e).cast("bigint").alias(c) for e, c in zip(EVENTS, COUNT_COLUMNS)],
+    )
+    return g.withColumn("Safety_Score", safety_score(nonzero_records(F.col("Records")), cfg))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.config import COUNT_COLUMNS
 from fleetlens.operators import sessions
 from fleetlens.plans.common import clean, flagged
 
@@ -25,3 +26,10 @@ def trip_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated kilometres per vehicle and day."""
     return sessions.daily_distance(clean(spark, sf_dir)).select("VehicleID", "Date", "distance_km", "pairs")
+
+
+def vehicle_day_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vehicle and day: readings, speed, distance, event counts and the day's safety score."""
+    return sessions.vehicle_day_report(clean(spark, sf_dir)).select(
+        "VehicleID", "Date", "Records", "Avg_Speed", "Max_Speed", "distance_km", *COUNT_COLUMNS, "Safety_Score"
+    )

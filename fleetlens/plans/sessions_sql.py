@@ -56,3 +56,24 @@ SELECT VehicleID, Date,
 FROM pairs GROUP BY VehicleID, Date
 """
 )
+
+VEHICLE_DAY_REPORT = _with(
+    """
+, pairs AS (
+  SELECT *, LAG(gps_speed) OVER (PARTITION BY VehicleID ORDER BY ts, reading_id, gps_speed, rpm) AS prev_speed FROM flagged
+), days AS (
+  SELECT VehicleID, Date, CAST(count(*) AS BIGINT) AS Records, avg(gps_speed) AS Avg_Speed, max(gps_speed) AS Max_Speed,
+         coalesce(sum(CASE WHEN dt > 0 AND dt <= 60 THEN prev_speed * dt / 3600.0 END), 0.0) AS distance_km,
+         CAST(sum(OverSpeed) AS BIGINT) AS OverSpeed_Count, CAST(sum(Idle) AS BIGINT) AS Idle_Count,
+         CAST(sum(HighRPM) AS BIGINT) AS HighRPM_Count, CAST(sum(Harsh_Accel) AS BIGINT) AS Harsh_Accel_Count,
+         CAST(sum(Harsh_Brake) AS BIGINT) AS Harsh_Brake_Count
+  FROM pairs GROUP BY VehicleID, Date
+)
+SELECT VehicleID, Date, Records, Avg_Speed, Max_Speed, distance_km, OverSpeed_Count, Idle_Count, HighRPM_Count,
+       Harsh_Accel_Count, Harsh_Brake_Count,
+       round_even(least(greatest(100.0 - (3.0 * (OverSpeed_Count / Records) + 4.0 * (Harsh_Accel_Count / Records)
+       + 4.5 * (Harsh_Brake_Count / Records) + 2.0 * (HighRPM_Count / Records) + 0.8 * (Idle_Count / Records)) * 20.0,
+       0.0), 100.0) * 100, 0) / 100 AS Safety_Score
+FROM days
+"""
+)

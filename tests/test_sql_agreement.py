@@ -65,6 +65,7 @@ CASES = [
     (sessions.event_episodes, sessions_sql.EVENT_EPISODES),
     (sessions.trip_sessions, sessions_sql.TRIP_SESSIONS),
     (sessions.daily_distance, sessions_sql.DAILY_DISTANCE),
+    (sessions.vehicle_day_report, sessions_sql.VEHICLE_DAY_REPORT),
     (imu.supplied_acceleration, imu_sql.SUPPLIED_ACCELERATION),
     (imu.imu_safety_report, imu_sql.IMU_SAFETY_REPORT),
     (imu.accel_agreement, imu_sql.ACCEL_AGREEMENT),

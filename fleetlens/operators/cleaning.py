@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import as_double, nan_to_null, number_from_text
+from fleetlens.functions.numeric import as_double, nan_to_null
 from fleetlens.functions.timeparse import TIME_FORMATS, parse_time_text
 
 log = logging.getLogger(__name__)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
@@ -73,7 +73,8 @@ def event_comparison(summary: DataFrame) -> DataFrame:
     return summary.unpivot("VehicleID", present, "Event", "Count")
 
 
-def _pearson(a: Column, b: Column, sa: Column, sb: Column, cov: Column) -> Column:
+def _pearson(sa: Column, sb: Column, cov: Column) -> Column:
+    """Population covariance over the product of population deviations; null if either is constant."""
     return F.when((sa > 0) & (sb > 0), cov / (sa * sb))
 
 
@@ -93,7 +94,7 @@ def correlation_matrix(df: DataFrame, cols: tuple[str, str] = ("gps_speed", "rpm
     sa, sb, cab = F.col("sa"), F.col("sb"), F.col("cab")
     diag_a = F.when(sa > 0, F.lit(1.0))
     diag_b = F.when(sb > 0, F.lit(1.0))
-    off = _pearson(F.col(a), F.col(b), sa, sb, cab)
+    off = _pearson(sa, sb, cab)
     rows = F.array(
         F.struct(F.lit(a).alias("feature_a"), F.lit(a).alias("feature_b"), diag_a.alias("corr")),
         F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), off.alias("corr")),
@@ -111,7 +112,7 @@ def correlation_by_vehicle(df: DataFrame) -> DataFrame:
         F.stddev_pop("rpm").alias("sb"),
         F.covar_pop("gps_speed", "rpm").alias("cab"),
     )
-    corr = F.when(F.col("readings") >= 2, _pearson(None, None, F.col("sa"), F.col("sb"), F.col("cab")))
+    corr = F.when(F.col("readings") >= 2, _pearson(F.col("sa"), F.col("sb"), F.col("cab")))
     return g.select("VehicleID", "readings", corr.alias("corr"))
 
 

@@ -7,7 +7,6 @@ returns the job's result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, EVENTS
 from fleetlens.operators import rollups, scoring

@@ -60,6 +60,26 @@ def fit_scaling(df: DataFrame, cols: tuple[str, ...] = FEATURES) -> Scaling:
     return Scaling(tuple(cols), means, stds, int(r["n"]))
 
 
+def fit_scaling_weighted(counts: DataFrame, cols: tuple[str, ...] = FEATURES, weight: str = "_mult") -> Scaling:
+    """Means and population deviations from distinct values and their multiplicities.
+
+    Two small aggregations (weighted mean, then weighted squared deviation
+    from it) over a table bounded by the value domain give the same figures
+    as a pass over every row.
+    """
+    w = F.col(weight)
+    first = counts.agg(F.sum(w).alias("n"), *[F.sum(w * F.col(c)).alias(f"s_{c}") for c in cols]).first()
+    n = float(first["n"] or 0.0)
+    if n == 0:
+        return Scaling(tuple(cols), tuple(0.0 for _ in cols), tuple(0.0 for _ in cols), 0)
+    means = tuple(float(first[f"s_{c}"]) / n for c in cols)
+    second = counts.agg(
+        *[F.sum(w * (F.col(c) - F.lit(m)) * (F.col(c) - F.lit(m))).alias(f"q_{c}") for c, m in zip(cols, means)]
+    ).first()
+    stds = tuple(math.sqrt(max(float(second[f"q_{c}"]), 0.0) / n) for c in cols)
+    return Scaling(tuple(cols), means, stds, int(n))
+
+
 def standardize(df: DataFrame, scaling: Scaling, prefix: str = "z_") -> DataFrame:
     return df.withColumns({f"{prefix}{c}": scaling.z(c) for c in scaling.columns})
 
@@ -338,13 +358,23 @@ def driving_features(df: DataFrame) -> DataFrame:
     return df.select(F.col("gps_speed").cast("double"), F.col("rpm").cast("double")).dropna()
 
 
-def weighted_points(df: DataFrame, scaling: Scaling) -> DataFrame:
+def value_counts(df: DataFrame, cols: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Distinct (speed, rpm) values with their multiplicity, written once for reuse.
+
+    Bounded by the value domain, not the row count; aggregated before the shuffle.
+    """
+    from fleetlens.operators.sequence import materialize
+
+    return materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("_mult")))
+
+
+def weighted_points(df: DataFrame, scaling: Scaling, counts: DataFrame | None = None) -> DataFrame:
     """Distinct (speed, rpm) points with their multiplicity, standardized.
 
     k-means over weighted distinct points is exactly k-means over the rows,
     and the distinct set is bounded by the value domain, not the row count.
     """
-    g = df.groupBy(*scaling.columns).agg(F.count(F.lit(1)).cast("double").alias("_mult"))
+    g = counts if counts is not None else df.groupBy(*scaling.columns).agg(F.count(F.lit(1)).cast("double").alias("_mult"))
     return g.select(*[scaling.z(c).alias(f"z_{c}") for c in scaling.columns], "_mult")
 
 
@@ -368,20 +398,26 @@ def fit_driving_model(
 ) -> tuple[Scaling, dict[int, KMeansResult]]:
     """Standardize clean readings and fit k-means for each k (default: the configured k)."""
     ks = ks or [cfg.driving_k]
-    scaling = fit_scaling(clean, FEATURES)
+    counts = value_counts(clean, FEATURES)
+    scaling = fit_scaling_weighted(counts, FEATURES)
     if scaling.rows == 0:
         return scaling, {}
-    pts = weighted_points(clean, scaling)
+    pts = weighted_points(clean, scaling, counts)
     fits = fit_kmeans(pts, tuple(f"z_{c}" for c in FEATURES), ks, cfg.restarts, cfg.seed, cfg.max_iter, "_mult")
     return scaling, fits
 
 
 def driving_model(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DrivingModel:
-    """The k = 4 driving-pattern model; no model when there are fewer readings than clusters."""
-    scaling = fit_scaling(clean, FEATURES)
+    """The k = 4 driving-pattern model; no model when there are fewer readings than clusters.
+
+    Readings are read once: their distinct (speed, rpm) counts give both the
+    scaling and the weighted points the fit runs on.
+    """
+    counts = value_counts(clean, FEATURES)
+    scaling = fit_scaling_weighted(counts, FEATURES)
     if scaling.rows < cfg.driving_k:
         return DrivingModel(scaling, None)
-    pts = weighted_points(clean, scaling)
+    pts = weighted_points(clean, scaling, counts)
     fits = fit_kmeans(
         pts, tuple(f"z_{c}" for c in FEATURES), [cfg.driving_k], cfg.restarts, cfg.seed, cfg.max_iter, "_mult"
     )

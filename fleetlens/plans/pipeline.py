@@ -92,6 +92,6 @@ def run_pipeline(
     for name in REPORTS:
         write_report(tables[name], report_root, name)
     spark = readings.sparkSession
-    written = {name: read_report(spark, report_root, name) for name in REPORTS}
+    written = {name: read_report(spark, report_root, name, check=False) for name in REPORTS}
     correlation = insights.correlation_matrix(flagged)
     return PipelineResult(int(counts["loaded"]), int(counts["kept"]), written, correlation)

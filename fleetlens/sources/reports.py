@@ -44,11 +44,12 @@ def write_report(df: DataFrame, root: str, name: str, format: str = "csv") -> st
     return path
 
 
-def read_report(spark: SparkSession, root: str, name: str, format: str = "csv") -> DataFrame:
+def read_report(spark: SparkSession, root: str, name: str, format: str = "csv", check: bool = True) -> DataFrame:
     """Load a stored report with its declared schema.
 
     A missing or unreadable report gives an empty table with the same schema
-    and a warning, not an error.
+    and a warning, not an error.  ``check=False`` skips reading a first row to
+    prove the files readable, for reports this run has just written.
     """
     schema = schema_of(REPORT_DDL[name])
     path = report_path(root, name)
@@ -58,7 +59,8 @@ def read_report(spark: SparkSession, root: str, name: str, format: str = "csv")
             df = reader.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
         else:
             df = reader.format(format).load(path)
-        df.limit(1).collect()
+        if check:
+            df.limit(1).collect()
         return df
     except (AnalysisException, Exception) as exc:  # unreadable files surface as several exception types
         log.warning("report %s could not be read (%s); using an empty table", path, type(exc).__name__)

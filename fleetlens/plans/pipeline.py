@@ -61,16 +61,13 @@ def run_pipeline(
     cleaning.require_columns(readings)
     if typed:
         keep = cleaning.clean_typed(readings)
-        counts = readings.agg(
-            F.count(F.lit(1)).alias("loaded"), F.count_if(cleaning.typed_keep_condition()).alias("kept")
-        ).first()
     else:
-        resolved = cleaning.typed_readings(readings)
-        keep = cleaning.with_date(resolved.filter(cleaning.keep_condition()))
-        counts = resolved.agg(F.count(F.lit(1)).alias("loaded"), F.count_if(cleaning.keep_condition()).alias("kept")).first()
-    log.info("pipeline: %d rows loaded, %d rows kept", counts["loaded"], counts["kept"])
+        keep = cleaning.with_date(cleaning.typed_readings(readings).filter(cleaning.keep_condition()))
 
     flagged = materialize(flagged_readings(keep, order, cfg))
+    # Row counts of the stored source and of the written flagged table need no extra filtered pass.
+    counts = {"loaded": readings.count(), "kept": flagged.count()}
+    log.info("pipeline: %d rows loaded, %d rows kept", counts["loaded"], counts["kept"])
 
     per_day = materialize(
         flagged.groupBy("VehicleID", "Date").agg(

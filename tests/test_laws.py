@@ -93,3 +93,37 @@ def test_incremental_merge_resumes_and_replays(spark, tmp_root):
     v1 = safety[safety["VehicleID"] == "V1"].iloc[0]
     assert v1["Records"] == 4 and v1["OverSpeed_Count"] == 2 and v1["HighRPM_Count"] == 2
     assert isinstance(safety, pd.DataFrame)
+
+
+def test_pipeline_counts_reports_and_reruns(spark, tmp_root):
+    import pytest
+
+    from fleetlens.operators.cleaning import MissingColumnsError
+    from fleetlens.plans.pipeline import REPORTS, run_pipeline
+    from fleetlens.sources.reports import read_report
+
+    t = dt.datetime
+    # Made-up readings for the test, with a null speed, a negative speed and an untimed row.
+    rows = [
+        (1, "V1", t(2024, 3, 4, 10, 0, 0), 50.0, 2000.0, t(2024, 3, 4, 10, 0, 1)),
+        (2, "V1", t(2024, 3, 4, 10, 0, 2), 90.0, 4500.0, t(2024, 3, 4, 10, 0, 3)),
+        (3, "V2", t(2024, 3, 4, 11, 0, 0), 0.0, 700.0, t(2024, 3, 4, 11, 0, 1)),
+        (4, "V2", t(2024, 3, 4, 11, 0, 1), 9.0, 900.0, t(2024, 3, 4, 11, 0, 2)),
+        (5, "V3", t(2024, 3, 4, 12, 0, 0), 30.0, 1500.0, t(2024, 3, 4, 12, 0, 1)),
+        (6, "V4", t(2024, 3, 4, 12, 0, 0), 130.0, 5500.0, t(2024, 3, 4, 12, 0, 1)),
+        (7, "V1", t(2024, 3, 4, 10, 0, 4), None, 2000.0, t(2024, 3, 4, 10, 0, 5)),
+        (8, "V1", t(2024, 3, 4, 10, 0, 5), -2.0, 2000.0, t(2024, 3, 4, 10, 0, 6)),
+        (9, "V1", None, 40.0, 2000.0, t(2024, 3, 4, 10, 0, 6)),
+    ]
+    schema = "reading_id BIGINT, VehicleID STRING, timestamp TIMESTAMP, gps_speed DOUBLE, rpm DOUBLE, received_at TIMESTAMP"
+    df = spark.createDataFrame(rows, schema)
+    result = run_pipeline(df, tmp_root)
+    assert (result.rows_loaded, result.rows_kept) == (9, 6)
+    assert result.tables["safety_summary"].count() == 4
+    assert {r["feature_a"] for r in result.correlation.collect()} == {"gps_speed", "rpm"}
+    rerun = run_pipeline(df.filter("VehicleID <> 'V4'"), tmp_root)
+    for name in REPORTS:
+        assert read_report(spark, tmp_root, name).count() == rerun.tables[name].count()
+    assert read_report(spark, tmp_root, "safety_summary").count() == 3
+    with pytest.raises(MissingColumnsError, match="rpm"):
+        run_pipeline(df.drop("rpm"), tmp_root)

@@ -299,3 +299,31 @@ def test_trips_and_episodes_with_copies(spark, bucket):
         for r in event_episodes(flagged_readings(df, cfg=cfg), cfg=cfg).filter("Event = 'OverSpeed'").collect()
     )
     assert eps == [(1, 3), (2, 2)]
+
+
+def test_csv_source_keeps_exact_text_and_missing_path_fails(spark, tmp_root):
+    from pyspark.errors import AnalysisException
+
+    from fleetlens.sources.tables import read_raw_csv, read_readings
+
+    with pytest.raises(AnalysisException):
+        read_readings(spark, f"{tmp_root}/nowhere.csv", "csv").collect()
+    # Made-up export lines for the test: padding, an empty id, a decimal comma and a null id.
+    lines = [
+        "deviceID,timeStamp,gps_speed,rpm,file_name,line_no",
+        'VH1 ,2024-03-04 10:00:00, 12.5 ,900,f.csv,2',
+        '"",2024-03-04 10:00:01,10,900,f.csv,3',
+        'VH2,2024-03-04 10:00:02,"12,5",900,f.csv,4',
+        ',2024-03-04 10:00:03,10,900,f.csv,5',
+    ]
+    path = f"{tmp_root}/exports"
+    import os
+
+    os.makedirs(path)
+    with open(f"{path}/part.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    raw = read_raw_csv(spark, path)
+    split = {r["line_no"]: r for r in cleaning.split_csv_lines(raw).collect()}
+    assert split[2]["reason"] is None and split[2]["VehicleID"] == "VH1 " and split[2]["gps_speed"] == 12.5
+    assert split[3]["reason"] == "missing_vehicle" and split[5]["reason"] == "missing_vehicle"
+    assert split[4]["reason"] == "bad_speed"

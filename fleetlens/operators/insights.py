@@ -182,7 +182,15 @@ def dedupe_readings(raw: DataFrame) -> DataFrame:
 
     A partial aggregation (``min`` of a struct led by ``received_at``), so a
     message resent many times costs one row per map task before the shuffle.
+    Should copies tie on arrival time yet differ, the most complete one (fewest
+    nulls, then smallest values) is kept.
     """
-    cols = [c for c in raw.columns if c not in ("reading_id", "received_at")]
-    g = raw.groupBy("reading_id").agg(F.min(F.struct("received_at", *cols)).alias("_first"))
-    return g.select("reading_id", *[F.col(f"_first.{c}").alias(c) for c in cols], F.col("_first.received_at").alias("received_at"))
+    return dedupe_by_first_arrival(raw, "reading_id", "received_at")
+
+
+def dedupe_by_first_arrival(df: DataFrame, key: str, arrival: str) -> DataFrame:
+    """One row per ``key``: the earliest ``arrival``, then the copy with the fewest nulls."""
+    cols = [c for c in df.columns if c not in (key, arrival)]
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    g = df.groupBy(key).agg(F.min(F.struct(F.col(arrival), nulls.alias("_nulls"), *cols)).alias("_first"))
+    return g.select(key, *[F.col(f"_first.{c}").alias(c) for c in cols], F.col(f"_first.{arrival}").alias(arrival))

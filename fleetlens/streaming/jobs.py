@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
 from fleetlens.operators.cleaning import clean_typed, split_csv_lines
+from fleetlens.operators.insights import dedupe_by_first_arrival
 from fleetlens.operators.motion import READING_ORDER, flagged_readings
 from fleetlens.operators.rollups import hourly_event_counts, safety_daily, safety_summary
 from fleetlens.operators.scoring import score_safety
@@ -85,10 +86,7 @@ def stream_dedupe(spark: SparkSession, landing: str, table: str, checkpoint: str
 
     def emit(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        first = batch.groupBy("reading_id").agg(
-            F.min(F.struct("received_at", *[c for c in cols if c not in ("reading_id", "received_at")])).alias("f")
-        )
-        first = first.select("reading_id", *[F.col(f"f.{c}").alias(c) for c in cols if c != "reading_id"])
+        first = dedupe_by_first_arrival(batch.select(*cols), "reading_id", "received_at").select(*cols)
         schema = first.schema.add("epoch", "long")
         earlier = read_or_empty(s, table, schema).filter(F.col("epoch") < epoch).select("reading_id")
         new = first.join(earlier, "reading_id", "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))

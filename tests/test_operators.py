@@ -327,3 +327,18 @@ def test_csv_source_keeps_exact_text_and_missing_path_fails(spark, tmp_root):
     assert split[2]["reason"] is None and split[2]["VehicleID"] == "VH1 " and split[2]["gps_speed"] == 12.5
     assert split[3]["reason"] == "missing_vehicle" and split[5]["reason"] == "missing_vehicle"
     assert split[4]["reason"] == "bad_speed"
+
+
+def test_dedupe_keeps_first_arrival_then_most_complete_copy(spark):
+    t = dt.datetime
+    # Made-up messages for the test: a resend, and two copies that tie on arrival time.
+    rows = [
+        (1, "V1", t(2024, 3, 4, 10), 50.0, 900.0, t(2024, 3, 4, 10, 0, 5)),
+        (1, "V1", t(2024, 3, 4, 10), 50.0, 900.0, t(2024, 3, 5, 9)),
+        (2, None, t(2024, 3, 4, 11), 60.0, 900.0, t(2024, 3, 4, 11, 0, 5)),
+        (2, "V2", t(2024, 3, 4, 11), 60.0, 900.0, t(2024, 3, 4, 11, 0, 5)),
+    ]
+    schema = "reading_id BIGINT, VehicleID STRING, timestamp TIMESTAMP, gps_speed DOUBLE, rpm DOUBLE, received_at TIMESTAMP"
+    out = {r["reading_id"]: r for r in insights.dedupe_readings(spark.createDataFrame(rows, schema)).collect()}
+    assert out[1]["received_at"] == t(2024, 3, 4, 10, 0, 5)
+    assert out[2]["VehicleID"] == "V2"

@@ -20,6 +20,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     """
     truth = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     rows = docs.filter(F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    rows = rows.select("doc_id", "text")
     hashed = rows.select("doc_id", F.xxhash64("text").alias("text_hash")).join(truth, "doc_id")
     hashed = hashed.groupBy("text_hash").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
     half = max_rows // 2

@@ -87,21 +87,23 @@ def _slices(docs: DataFrame, wanted: DataFrame, shingle_words: int, least: int)
 def best_overlap(a: np.ndarray, at_a: int, b: np.ndarray, at_b: int, least: int) -> tuple[float, int, int]:
     """(similarity, start in a, start in b) of the two most alike runs of ``least`` shingles around an anchor.
 
-    The runs hold the anchor at the same place, give or take a word.
+    The runs hold the anchor at the same place, give or take a word, and agree in most places.
     """
     best = (0.0, 0, 0)
-    for start in range(max(0, at_a - least + 1), min(at_a, len(a) - least) + 1):
-        left = np.unique(a[start : start + least])
-        for shift in (0, -1, 1):
-            other = at_b - (at_a - start) + shift
-            if 0 <= other <= len(b) - least:
-                right = np.unique(b[other : other + least])
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                score = both / (len(left) + len(right) - both)
-                if score > best[0]:
-                    best = (score, start, other)
-                    if score == 1.0:
-                        return best
+    for shift in (0, -1, 1):
+        # Runs of a against the runs of b that start as far from the anchor, plus the shift.
+        lead = at_b - at_a + shift
+        low, high = max(0, -lead, at_a - least + 1), min(len(a), len(b) - lead, at_a + least)
+        if high - low < least:
+            continue
+        same = np.concatenate([[0], np.cumsum(a[low:high] == b[low + lead : high + lead])])
+        start = low + int((same[least:] - same[:-least]).argmax())
+        left, right = set(a[start : start + least].tolist()), set(b[start + lead : start + lead + least].tolist())
+        score = len(left & right) / len(left | right)
+        if score > best[0]:
+            best = (score, start, start + lead)
+            if score == 1.0:
+                break
     return best
 
 

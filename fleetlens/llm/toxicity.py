@@ -14,8 +14,8 @@ from fleetlens.llm.labelled import training_texts
 from fleetlens.llm.quality import calibrate
 from fleetlens.llm.words import mix
 
-# Windows this short keep their literals uncoded, so a length changes only with what the dictionary matches.
-_WINDOW, _STEP = 60, 56
+# Neighbours overlap, so a word stands whole in one of them.  Windows this short keep their literals uncoded, so a length changes only with what the dictionary matches.
+_WINDOW, _STEP = 60, 40
 _GAINS = (1, 2, 3, 4, 5, 6)
 _GRAM, _GRAM_BITS = 6, 22
 _ORDINARY_BYTES, _TOXIC_BYTES = 8192, 512
@@ -120,7 +120,8 @@ class Model:
             self._tools = []
             settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
             for content in self.dictionaries:
-                held = zstandard.ZstdCompressionDict(content.ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                # The last few bytes of a dictionary are never matched, so they hold nothing.
+                held = zstandard.ZstdCompressionDict(content + b" " * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 held.precompute_compress(compression_params=settings)
                 self._tools.append(zstandard.ZstdCompressor(compression_params=settings, dict_data=held).compress)
         ordinary, toxic = self._tools

@@ -44,7 +44,7 @@ class SafetyConfig:
     driving_k: int = 4
     seed: int = 42
     restarts: int = 10
-    max_iter: int = 300
+    max_iter: int = 1000
     anomaly_distance: float = 4.0
 
     # Width of the time buckets that split one vehicle's history into

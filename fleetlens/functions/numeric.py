@@ -11,9 +11,14 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# A whole decimal number, with an optional exponent; a cast alone would also accept 12d or 5f.
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def number_from_text(text: Column) -> Column:
-    """Trimmed text read as a double; anything unreadable (or NaN) is null."""
-    return nan_to_null(F.trim(text).try_cast("double"))
+    """Trimmed text read as a double; anything that is not a plain number is null."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
 
 
 def as_double(c: Column, dtype: str) -> Column:
@@ -32,8 +37,3 @@ def round_half_even(x: Column, decimals: int = 2) -> Column:
 def clip(x: Column, lo: float, hi: float) -> Column:
     """Clip into [lo, hi]; null stays null."""
     return F.when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is zero or null."""
-    return F.when(den != 0, num / den)

@@ -18,7 +18,7 @@ TIME_FORMATS = (
     "dd-MM-yyyy HH:mm:ss",
     "yyyy-MM-dd HH:mm:ss",
     "dd-MM-yyyy",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]",
 )
 
 
@@ -33,11 +33,6 @@ def parse_time_text(text: Column, formats: tuple[str, ...] = TIME_FORMATS) -> Co
     return F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(f)) for f in formats])
 
 
-def to_time(c: Column | str, formats: tuple[str, ...] = TIME_FORMATS) -> Column:
-    """A time column as a timestamp: strings are parsed, timestamps pass through."""
-    return parse_time_text(F.col(c) if isinstance(c, str) else c, formats)
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole epoch seconds of a timestamp (the fraction is truncated)."""
     return F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)

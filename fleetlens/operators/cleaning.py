@@ -177,6 +177,11 @@ def ingest_counts(raw: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     )
 
 
+def typed_counts(df: DataFrame) -> DataFrame:
+    """Rows loaded and rows that :func:`clean_typed` keeps."""
+    return df.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(typed_keep_condition()).alias("rows_kept"))
+
+
 # Rules of the CSV quarantine, checked in this order; the first failure is the reason.
 REJECT_REASONS = ("missing_vehicle", "bad_speed", "bad_rpm", "bad_timestamp", "negative_speed")
 

@@ -26,6 +26,8 @@ from fleetlens.config import DEFAULT_CONFIG, SafetyConfig
 FEATURES = ("gps_speed", "rpm")
 RISK_LABELS = ("High Risk", "Medium Risk", "Low Risk")
 SINGLE_LABEL = "Unknown"
+# Standardized units below which a centroid counts as unmoved.
+_SETTLED = 1e-10
 
 # The per-partition numpy steps below run in Python workers; ship this
 # module's code with them instead of requiring the package on every worker.
@@ -53,7 +55,8 @@ def fit_scaling(df: DataFrame, cols: tuple[str, ...] = FEATURES) -> Scaling:
     """Means and population deviations over all rows (one aggregation; scalars to the driver)."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in cols:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        spread = F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(F.lit(0.0))
+        aggs += [F.avg(c).alias(f"m_{c}"), spread.alias(f"s_{c}")]
     r = df.agg(*aggs).first()
     means = tuple(float(r[f"m_{c}"]) if r[f"m_{c}"] is not None else 0.0 for c in cols)
     stds = tuple(float(r[f"s_{c}"]) if r[f"s_{c}"] is not None else 0.0 for c in cols)
@@ -73,8 +76,10 @@ def fit_scaling_weighted(counts: DataFrame, cols: tuple[str, ...] = FEATURES, we
     if n == 0:
         return Scaling(tuple(cols), tuple(0.0 for _ in cols), tuple(0.0 for _ in cols), 0)
     means = tuple(float(first[f"s_{c}"]) / n for c in cols)
+    squares = {c: F.sum(w * (F.col(c) - F.lit(m)) * (F.col(c) - F.lit(m))) for c, m in zip(cols, means)}
+    # Rounding gives a constant feature a tiny deviation; it has none.
     second = counts.agg(
-        *[F.sum(w * (F.col(c) - F.lit(m)) * (F.col(c) - F.lit(m))).alias(f"q_{c}") for c, m in zip(cols, means)]
+        *[F.when(F.min(c) < F.max(c), q).otherwise(F.lit(0.0)).alias(f"q_{c}") for c, q in squares.items()]
     ).first()
     stds = tuple(math.sqrt(max(float(second[f"q_{c}"]), 0.0) / n) for c in cols)
     return Scaling(tuple(cols), means, stds, int(n))
@@ -224,56 +229,6 @@ def _lloyd_step(blocks, dim: int, centers: dict[int, np.ndarray]):
     return blocks.map(partial).treeReduce(add, depth=_tree_depth(blocks))
 
 
-# Lloyd steps on the sample: it only seeds the full-data fit, which runs to a fixed point.
-_SAMPLE_ITERATIONS = 30
-
-
-def _sample_points(blocks, dim: int, target: int, seed: int):
-    """A hash-chosen sample of about ``target`` distinct points (with their weights).
-
-    The draw depends only on a point's coordinates, so it is the same however
-    the points are partitioned; its size is bounded by ``target``, not the data.
-    """
-    n = blocks.map(lambda b: len(b[1])).sum()
-    frac = 1.0 if n <= target else target / float(n)
-
-    def pick(block):
-        X, w = block
-        keep = _point_uniform(X, seed, -1) < frac
-        return [(X[keep], w[keep])]
-
-    parts = blocks.flatMap(pick).collect()
-    X = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, dim))
-    w = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0)
-    order = np.lexsort(X.T[::-1]) if len(X) else np.arange(0)
-    return X[order], w[order]
-
-
-def _local_kmeans(X: np.ndarray, w: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
-    """Seeded k-means++ and Lloyd on a small weighted sample, used only to start the full fit."""
-    rng = np.random.default_rng(seed)
-    if len(X) == 0:
-        return np.zeros((0, X.shape[1] if X.ndim == 2 else 0))
-    centers = [X[rng.choice(len(X), p=w / w.sum())]]
-    for _ in range(1, k):
-        d2 = _sqdists(X, np.asarray(centers)).min(axis=1) * w
-        if d2.sum() <= 0:
-            break
-        centers.append(X[rng.choice(len(X), p=d2 / d2.sum())])
-    C = np.asarray(centers, dtype=np.float64)
-    for _ in range(max_iter):
-        a = _sqdists(X, C).argmin(axis=1)
-        W = np.bincount(a, weights=w, minlength=len(C))
-        new = C.copy()
-        for d in range(X.shape[1]):
-            s = np.bincount(a, weights=w * X[:, d], minlength=len(C))
-            new[W > 0, d] = s[W > 0] / W[W > 0]
-        if np.array_equal(new, C):
-            break
-        C = new
-    return C
-
-
 def _renumber(centers, sizes):
     order = sorted(range(len(centers)), key=lambda j: tuple(centers[j]))
     return tuple(tuple(centers[j]) for j in order), tuple(sizes[j] for j in order)
@@ -287,17 +242,15 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 300,
     weight: str | None = None,
-    sample_size: int = 20000,
 ) -> dict[int, KMeansResult]:
     """Best of ``restarts`` seeded k-means++ runs, Lloyd-iterated to a fixed point, for each k.
 
     ``points`` holds the standardized features (and an optional weight, e.g.
-    the multiplicity of a distinct point).  Runs are seeded by k-means++ and
-    Lloyd on a hash-chosen sample of at most about ``sample_size`` points (or,
-    with ``sample_size=0``, by k-means++ draws over all points, one pass per
-    draw).  Then all runs advance together on the full data, one Spark pass
-    per Lloyd iteration, until no centroid moves.  Returns
-    centroids renumbered by ascending coordinates, the total weighted squared
+    the multiplicity of a distinct point).  Runs are seeded by k-means++ draws
+    over all points, one pass per draw.  Then all runs advance together, one
+    Spark pass per Lloyd iteration, until the sizes stay and no centroid moves
+    by more than rounding can explain.  A best run that has not settled after
+    ``max_iter`` passes raises an error.  Returns centroids renumbered by ascending coordinates, the total weighted squared
     distance and cluster sizes.
     """
     zcols = tuple(zcols)
@@ -309,20 +262,13 @@ def fit_kmeans(
     blocks = _to_blocks(pts.repartition(parallelism), zcols)
     try:
         runs = [(k, seed + r) for k in ks for r in range(restarts)]
-        if sample_size and sample_size > 0:
-            # Start every run from k-means++ and Lloyd on a bounded sample; the
-            # full-data Lloyd passes below then only finish the convergence.
-            SX, Sw = _sample_points(blocks, dim, sample_size, seed)
-            centers = {i: _local_kmeans(SX, Sw, k, s, _SAMPLE_ITERATIONS) for i, (k, s) in enumerate(runs)}
-            centers = {i: c for i, c in centers.items() if len(c)}
-        else:
-            chosen: dict[int, list] = {i: [] for i in range(len(runs))}
-            for step in range(max(ks)):
-                todo = {i: s for i, (k, s) in enumerate(runs) if step < k}
-                got = _seed_step(blocks, dim, {i: chosen[i] for i in todo}, todo, step)
-                for i, p in got.items():
-                    chosen[i].append(p)
-            centers = {i: np.asarray(c, dtype=np.float64) for i, c in chosen.items() if c}
+        chosen: dict[int, list] = {i: [] for i in range(len(runs))}
+        for step in range(max(ks)):
+            todo = {i: s for i, (k, s) in enumerate(runs) if step < k}
+            got = _seed_step(blocks, dim, {i: chosen[i] for i in todo}, todo, step)
+            for i, p in got.items():
+                chosen[i].append(p)
+        centers = {i: np.asarray(c, dtype=np.float64) for i, c in chosen.items() if c}
         cost = {i: math.inf for i in centers}
         sizes = {i: np.zeros(len(c)) for i, c in centers.items()}
         active = set(centers)
@@ -337,7 +283,8 @@ def fit_kmeans(
                 new[nz] = S[nz] / W[nz][:, None]
                 sizes[i] = W
                 cost[i] = float(Q.sum())
-                if np.array_equal(new, centers[i]):
+                # Partial sums may be added in another order each time, so the last digits can differ.
+                if np.allclose(new, centers[i], rtol=0, atol=_SETTLED):
                     active.discard(i)
                 centers[i] = new
         results: dict[int, KMeansResult] = {}
@@ -346,6 +293,8 @@ def fit_kmeans(
             if not cands:
                 continue
             best = min(cands, key=lambda i: (cost[i], i))
+            if best in active:
+                raise RuntimeError(f"k-means with k={k} has not settled after {max_iter} passes; raise max_iter")
             c, sz = _renumber([tuple(map(float, row)) for row in centers[best]], list(map(float, sizes[best])))
             results[k] = KMeansResult(c, cost[best], sz, it)
         return results

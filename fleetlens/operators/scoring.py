@@ -43,10 +43,6 @@ def penalty_breakdown(scored: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) ->
     return x.withColumn("points", F.lit(cfg.score_scale) * F.col("weight") * F.col("rate"))
 
 
-def unclipped_score(scored: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return scored.withColumn("raw_score", raw_score(F.col("Records"), cfg))
-
-
 def top_risky(scored: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` lowest scores, ties by VehicleID, with their rank 1..n.
 

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.sources.storage import stored
+
 BUCKET = "_seq_bucket"
 _FIRST = "_seq_first"
 _LAST = "_seq_last"
@@ -126,12 +128,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Multi-stage sequence operators call this between stages: each stage reads
     its input in two branches, so without it every earlier stage would be
     recomputed once per later branch.  It also cuts the lineage, so a lost
-    executor only repeats the current stage.
+    executor only repeats the current stage.  The table goes when the session's
+    JVM ends.
     """
-    import uuid
-
-    from fleetlens.sources.storage import shared_root
-
-    path = f"{shared_root(df.sparkSession)}/stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stored(df, "sequence")

@@ -1,33 +1,30 @@
 """Keeping the daily tables current as readings arrive in batches by arrival day.
 
-Each batch is one UTC day of ``received_at``.  A log records applied batches,
-so a rerun after a stop skips what is done and reapplying changes nothing.
+Each batch is one UTC day of ``received_at``.  A log records how many readings of
+each day have been applied, so a rerun after a stop skips what is done, and a day
+that has grown since is applied again.  Merges write full values for the vehicle-days
+a batch affects, so applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
 from fleetlens.operators.cleaning import clean_typed
 from fleetlens.operators.motion import READING_ORDER, flagged_readings
-from fleetlens.operators.rollups import safety_daily
+from fleetlens.operators.rollups import daily_summary, safety_daily
 from fleetlens.plans.common import load
-from fleetlens.sources.storage import job_path
-from fleetlens.sources.tables_store import BatchLog, read_or_empty, upsert_partitions
+from fleetlens.sources.storage import job_path, stored
+from fleetlens.sources.tables_store import BatchLog, upsert_partitions
 
-log = logging.getLogger(__name__)
-
-
-
-def arrival_batches(readings: DataFrame) -> list[str]:
-    """The UTC arrival days, oldest first (one small aggregate to the driver)."""
-    days = readings.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"].isoformat() for r in days if r["d"] is not None]
+def arrival_batches(readings: DataFrame) -> dict[str, int]:
+    """Readings per UTC arrival day, oldest day first (one small aggregate to the driver)."""
+    days = readings.groupBy(F.to_date("received_at").alias("d")).count().orderBy("d").collect()
+    return {r["d"].isoformat(): r["count"] for r in days if r["d"] is not None}
 
 
 def _batch(readings: DataFrame, day: str) -> DataFrame:
@@ -36,81 +33,37 @@ def _batch(readings: DataFrame, day: str) -> DataFrame:
 
 # Version of the stored state's layout; a new layout starts from empty state
 # instead of misreading the old one.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
+_DAY = ["VehicleID", "Date"]
 
-STATE_SCHEMA = (
-    "VehicleID STRING, Date DATE, sum_speed DOUBLE, Max_Speed DOUBLE, sum_rpm DOUBLE, Max_RPM DOUBLE, "
-    "Records BIGINT, last_batch STRING"
-)
-_SUMS = ("sum_speed", "sum_rpm", "Records")
-_MAXES = ("Max_Speed", "Max_RPM")
 
+def _apply_batches(spark: SparkSession, readings: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame], None]) -> None:
+    """Call ``merge(received, batch)`` for each arrival day with readings not yet applied, oldest first.
 
-def merge_daily_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: str) -> None:
-    """Fold one batch of readings into the stored daily state by (VehicleID, Date).
-
-    The state keeps sums, maxima and counts, and the last batch that changed
-    each row.  Batches are applied in arrival order, so a row whose last batch
-    is this one or later already holds it: a replayed batch changes nothing.
-    Only the Date partitions the batch touches are rewritten.
+    ``received`` is everything that has arrived up to the newest day applied so far.
     """
-    part = clean_typed(batch).groupBy("VehicleID", "Date").agg(
-        F.sum("gps_speed").alias("sum_speed"),
-        F.max("gps_speed").alias("Max_Speed"),
-        F.sum("rpm").alias("sum_rpm"),
-        F.max("rpm").alias("Max_RPM"),
-        F.count(F.lit(1)).alias("Records"),
-    )
-    keys = ["VehicleID", "Date"]
-    state = read_or_empty(spark, state_path, T.StructType.fromDDL(STATE_SCHEMA))
-    old = state.join(part.select("Date").distinct(), "Date", "left_semi").alias("o")
-    new = part.alias("n")
-    j = old.join(new, keys, "full_outer")
-    fresh = F.col("n.Records").isNotNull() & (F.col("o.last_batch").isNull() | (F.col("o.last_batch") < batch_id))
-    merged = [
-        F.when(fresh, F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-        for c in _SUMS
-    ] + [
-        F.when(fresh, F.greatest(F.col(f"o.{c}"), F.col(f"n.{c}"))).otherwise(F.col(f"o.{c}")).alias(c)
-        for c in _MAXES
-    ]
-    out = j.select(
-        *keys,
-        *merged,
-        F.when(fresh, F.lit(batch_id)).otherwise(F.col("o.last_batch")).alias("last_batch"),
-    )
-    (
-        out.select("VehicleID", "Date", "sum_speed", "Max_Speed", "sum_rpm", "Max_RPM", "Records", "last_batch")
-        .repartition("Date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Date")
-        .parquet(state_path)
-    )
-
-
-def daily_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
-        "VehicleID",
-        "Date",
-        (F.col("sum_speed") / F.col("Records")).alias("Avg_Speed"),
-        "Max_Speed",
-        (F.col("sum_rpm") / F.col("Records")).alias("Avg_RPM"),
-        "Max_RPM",
-        "Records",
-    )
+    log = BatchLog(spark, f"{root}/applied")
+    done = log.applied()
+    for day, rows in arrival_batches(readings).items():
+        if rows == done.get(day):
+            continue
+        newest = max([day, *done])
+        merge(readings.filter(F.to_date("received_at") <= F.lit(newest).cast("date")), _batch(readings, day))
+        log.record(day, rows)
+        done[day] = rows
+
+
+def merge_daily_batch(spark: SparkSession, table: str, received: DataFrame, batch: DataFrame) -> None:
+    """Recompute the daily summary of the vehicle-days in ``batch`` from all readings received, and upsert them."""
+    days = clean_typed(batch).select(*_DAY).distinct()
+    upsert_partitions(spark, table, daily_summary(clean_typed(received).join(days, _DAY, "left_semi")), _DAY, "Date")
 
 
 def run_daily_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """Apply every arrival batch not yet applied, oldest first; return the daily summary."""
-    batches = BatchLog(spark, f"{root}/applied")
-    done = batches.applied()
-    for day in arrival_batches(readings):
-        if day in done:
-            continue
-        merge_daily_batch(spark, f"{root}/daily_state", _batch(readings, day), day)
-        batches.record(day)
-    return daily_from_state(spark.read.parquet(f"{root}/daily_state"))
+    """Apply every arrival day with new readings; return the stored daily summary."""
+    table = f"{root}/daily_summary"
+    _apply_batches(spark, readings, root, lambda received, batch: merge_daily_batch(spark, table, received, batch))
+    return spark.read.parquet(table).select(*_DAY, "Avg_Speed", "Max_Speed", "Avg_RPM", "Max_RPM", "Records")
 
 
 def incremental_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,39 +72,35 @@ def incremental_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_daily_merge(spark, load(spark, sf_dir, "readings"), root)
 
 
-def merge_safety_batch(
-    spark: SparkSession, received: DataFrame, counts_path: str, batch: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG
-) -> None:
-    """Recompute the daily safety counts one batch can change and upsert them.
+def affected_days(received: DataFrame, batch: DataFrame) -> DataFrame:
+    """(VehicleID, Date, changed) of the days whose readings a safety merge needs.
 
-    A new reading changes its own flags and the acceleration of its vehicle's
-    next reading, possibly on another day; so the vehicles in the batch are
-    reflagged over everything received so far (``received``) and their
-    vehicle-days are upserted.  The rows written are full values, not
-    increments, so replaying a batch changes nothing.
+    A new reading changes its own day and the first acceleration of the vehicle's next active day.  Both are
+    ``changed``; the active day before each of them is needed for the reading it starts from.
     """
-    vehicles = clean_typed(batch).select("VehicleID").distinct()
-    history = clean_typed(received).join(vehicles, "VehicleID", "left_semi")
-    counts = safety_daily(flagged_readings(history, READING_ORDER, cfg))
-    upsert_partitions(spark, counts_path, counts, ["VehicleID", "Date"], "Date")
+    touched = clean_typed(batch).select(*_DAY).distinct().withColumn("touched", F.lit(True))
+    active = clean_typed(received).join(touched.select("VehicleID").distinct(), "VehicleID", "left_semi").select(*_DAY).distinct()
+    by_date = Window.partitionBy("VehicleID").orderBy("Date")
+    marked = active.join(touched, _DAY, "left").withColumn("touched", F.coalesce("touched", F.lit(False)))
+    marked = marked.withColumn("changed", F.col("touched") | F.lag("touched", 1, False).over(by_date))
+    return marked.filter(F.col("changed") | F.lead("changed", 1, False).over(by_date)).select(*_DAY, "changed")
 
 
-def run_safety_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """Apply every arrival batch not yet applied; return the stored daily safety counts.
+def merge_safety_batch(
+    spark: SparkSession, table: str, received: DataFrame, batch: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG
+) -> None:
+    """Recompute the daily safety counts that ``batch`` can change, from the readings around them, and upsert them."""
+    days = stored(affected_days(received, batch), "affected-days")
+    flagged = flagged_readings(clean_typed(received).join(days, _DAY, "left_semi"), READING_ORDER, cfg)
+    counts = safety_daily(flagged).join(days.filter("changed"), _DAY, "left_semi")
+    upsert_partitions(spark, table, counts, _DAY, "Date")
 
-    ``readings`` is the arrival log itself: the history for a batch is every
-    row that arrived on or before its day.
-    """
-    counts_path, batches = f"{root}/safety_daily", BatchLog(spark, f"{root}/applied")
-    done = batches.applied()
-    arrival = F.to_date("received_at")
-    for day in arrival_batches(readings):
-        if day in done:
-            continue
-        received = readings.filter(arrival <= F.lit(day).cast("date"))
-        merge_safety_batch(spark, received, counts_path, _batch(readings, day))
-        batches.record(day)
-    return spark.read.parquet(counts_path).select("VehicleID", "Date", *COUNT_COLUMNS, "Records")
+
+def run_safety_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
+    """Apply every arrival day with new readings; return the stored daily safety counts."""
+    table = f"{root}/safety_daily"
+    _apply_batches(spark, readings, root, lambda received, batch: merge_safety_batch(spark, table, received, batch))
+    return spark.read.parquet(table).select(*_DAY, *COUNT_COLUMNS, "Records")
 
 
 def incremental_safety_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.timeparse import parse_time_text
 from fleetlens.operators import cleaning
 from fleetlens.plans.common import load, prepare
 from fleetlens.sources.storage import job_path, table_path
@@ -77,17 +78,15 @@ def normalize_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def parse_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every CSV line's time text parsed by the ordered formats, with its UTC day."""
     raw = load(spark, sf_dir, "raw_feed")
-    from fleetlens.functions.timeparse import parse_time_text
-
     ts = parse_time_text(F.col("timeStamp"))
-    # timeStamp and timestamp differ only in case, so Date is built from the
-    # expression rather than by name.
-    return raw.select("file_name", "line_no", "timeStamp", ts.alias("timestamp"), F.to_date(ts).alias("Date"))
+    # The raw text gets a name of its own: timeStamp and timestamp could not be stored side by side.
+    text = F.col("timeStamp").alias("timestamp_text")
+    return raw.select("file_name", "line_no", text, ts.alias("timestamp"), F.to_date(ts).alias("Date"))
 
 
 def ingest_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows loaded and kept for the typed readings table and the raw CSV lines."""
-    typed = cleaning.ingest_counts(load(spark, sf_dir, "readings"), None)
+    typed = cleaning.typed_counts(load(spark, sf_dir, "readings"))
     raw = cleaning.ingest_counts(load(spark, sf_dir, "raw_feed"), None)
     return typed.select(F.lit("readings").alias("source"), "*").unionByName(
         raw.select(F.lit("raw_feed").alias("source"), "*")

@@ -12,7 +12,14 @@ from fleetlens.schemas import REPORT_DDL, REPORT_ORDER, schema_of
 log = logging.getLogger(__name__)
 
 
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Ids are exact text: outer spaces, quotes and line breaks stay, and an empty id differs from a missing one.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "escape": '"',
+}
 
 
 def report_path(root: str, name: str) -> str:
@@ -37,7 +44,6 @@ def write_report(df: DataFrame, root: str, name: str, format: str = "csv") -> st
     path = report_path(root, name)
     writer = out.write.mode("overwrite")
     if format == "csv":
-        # Ids are exact text: keep leading and trailing spaces.
         writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(format).save(path)
@@ -48,19 +54,23 @@ def read_report(spark: SparkSession, root: str, name: str, format: str = "csv",
     """Load a stored report with its declared schema.
 
     A missing or unreadable report gives an empty table with the same schema
-    and a warning, not an error.  ``check=False`` skips reading a first row to
-    prove the files readable, for reports this run has just written.
+    and a warning, not an error.  ``check=False`` is for reports this run has
+    just written: no row is read ahead, and any fault is raised.
     """
     schema = schema_of(REPORT_DDL[name])
     path = report_path(root, name)
-    try:
+
+    def load() -> DataFrame:
         reader = spark.read.schema(schema)
         if format == "csv":
-            df = reader.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
-        else:
-            df = reader.format(format).load(path)
-        if check:
-            df.limit(1).collect()
+            return reader.options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").csv(path)
+        return reader.format(format).load(path)
+
+    if not check:
+        return load()
+    try:
+        df = load()
+        df.limit(1).collect()
         return df
     except (AnalysisException, Exception) as exc:  # unreadable files surface as several exception types
         log.warning("report %s could not be read (%s); using an empty table", path, type(exc).__name__)

@@ -79,7 +79,7 @@ def read_snapshot(spark: SparkSession, store: DocumentStore, name: str) -> DataF
 
 
 def load_dashboard_tables(
-    spark: SparkSession, store: DocumentStore, fallback_root: str, names=("daily_summary", "driving_clusters", "safety_summary")
+    spark: SparkSession, store: DocumentStore, fallback_root: str, names=("daily_summary", "safety_daily", "driving_clusters", "safety_summary")
 ) -> tuple[dict[str, DataFrame], str]:
     """Load the dashboard's tables from the store; if any read fails, load all of them from the
     report folder instead (a missing report there gives an empty table).  An empty collection is

@@ -10,15 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-
+_PARTS_PER_DATE = 4
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table, or an empty one with ``schema`` before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Any other fault must not pass for an empty table, or the next write would replace what is stored.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -34,7 +38,10 @@ def upsert_partitions(
     # old rows can be read by the same job that replaces them.
     merged = kept.unionByName(updates)
     (
-        merged.repartition(partition)
+        # Each date goes to several tasks, so a large fleet's day is not one task's work.
+        merged.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(_PARTS_PER_DATE)))
+        .repartition(partition, "_part")
+        .drop("_part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -43,16 +50,14 @@ def upsert_partitions(
 
 
 class BatchLog:
-    """Which batches have been applied: a small append-only table of batch ids."""
+    """How many rows of each batch have been applied: a small append-only table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def applied(self) -> set[str]:
-        try:
-            return {r["batch"] for r in self.spark.read.parquet(self.path).select("batch").collect()}
-        except AnalysisException:
-            return set()
+    def applied(self) -> dict[str, int]:
+        rows = read_or_empty(self.spark, self.path, "batch STRING, rows BIGINT").groupBy("batch").agg(F.max("rows").alias("rows"))
+        return {r["batch"]: r["rows"] for r in rows.collect()}
 
-    def record(self, batch: str) -> None:
-        self.spark.createDataFrame([(batch,)], "batch STRING").write.mode("append").parquet(self.path)
+    def record(self, batch: str, rows: int) -> None:
+        self.spark.createDataFrame([(batch, rows)], "batch STRING, rows BIGINT").write.mode("append").parquet(self.path)

@@ -80,8 +80,8 @@ def test_incremental_merge_resumes_and_replays(spark, tmp_root):
     first_day = df.filter(F.to_date("received_at") == F.lit("2024-03-04").cast("date"))
     incremental.run_daily_merge(spark, first_day, tmp_root)  # a run stopped after one batch
     resumed = incremental.run_daily_merge(spark, df, tmp_root).toPandas()
-    incremental.merge_daily_batch(spark, f"{tmp_root}/daily_state", first_day, "2024-03-04")  # a replayed batch
-    replayed = incremental.daily_from_state(spark.read.parquet(f"{tmp_root}/daily_state")).toPandas()
+    incremental.merge_daily_batch(spark, f"{tmp_root}/daily_summary", df, first_day)  # a replayed batch
+    replayed = spark.read.parquet(f"{tmp_root}/daily_summary").select(*resumed.columns).toPandas()
     from fleetlens.operators.cleaning import clean_typed
     from fleetlens.operators.rollups import daily_summary
     from fleetlens.plans.compare import frames_equal
@@ -95,6 +95,30 @@ def test_incremental_merge_resumes_and_replays(spark, tmp_root):
     assert isinstance(safety, pd.DataFrame)
 
 
+def test_an_arrival_day_that_grows_is_applied_again(spark, tmp_root):
+    from fleetlens.operators.cleaning import clean_typed
+    from fleetlens.operators.motion import READING_ORDER, flagged_readings
+    from fleetlens.operators.rollups import daily_summary, safety_daily
+    from fleetlens.plans.compare import frames_equal
+
+    t = dt.datetime
+    # Made-up readings for the test: three active days that arrive out of order on two days.
+    rows = [(i, "V1", t(2024, 3, d, 10, 0, s), 20.0 * s, 2000.0, t(2024, 3, a, 12, 0, 0)) for i, (d, s, a) in enumerate(
+        [(4, 1, 7), (4, 2, 7), (5, 1, 8), (5, 3, 7), (6, 0, 7), (6, 4, 8), (4, 5, 7), (5, 5, 7)]
+    )]
+    schema = "reading_id BIGINT, VehicleID STRING, timestamp TIMESTAMP, gps_speed DOUBLE, rpm DOUBLE, received_at TIMESTAMP"
+    whole = spark.createDataFrame(rows, schema)
+    incremental.run_daily_merge(spark, whole.filter("reading_id < 6"), f"{tmp_root}/daily")
+    incremental.run_safety_merge(spark, whole.filter("reading_id < 6"), f"{tmp_root}/safety")
+    daily = incremental.run_daily_merge(spark, whole, f"{tmp_root}/daily").toPandas()
+    safety = incremental.run_safety_merge(spark, whole, f"{tmp_root}/safety").toPandas()
+    assert frames_equal(daily, daily_summary(clean_typed(whole)).toPandas()) is None
+    assert frames_equal(safety, safety_daily(flagged_readings(clean_typed(whole), READING_ORDER)).select(*safety.columns).toPandas()) is None
+    late = whole.filter("reading_id = 6")
+    days = {(r["Date"].day, r["changed"]) for r in incremental.affected_days(whole, late).collect()}
+    assert days == {(4, True), (5, True)}
+
+
 def test_pipeline_counts_reports_and_reruns(spark, tmp_root):
     import pytest
 

@@ -83,7 +83,8 @@ def affected_days(received: DataFrame, batch: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("VehicleID").orderBy("Date")
     marked = active.join(touched, _DAY, "left").withColumn("touched", F.coalesce("touched", F.lit(False)))
     marked = marked.withColumn("changed", F.col("touched") | F.lag("touched", 1, False).over(by_date))
-    return marked.filter(F.col("changed") | F.lead("changed", 1, False).over(by_date)).select(*_DAY, "changed")
+    marked = marked.withColumn("needed", F.col("changed") | F.lead("changed", 1, False).over(by_date))
+    return marked.filter("needed").select(*_DAY, "changed")
 
 
 def merge_safety_batch(

@@ -19,10 +19,18 @@ _WINDOW, _STEP = 60, 40
 _GAINS = (1, 2, 3, 4, 5, 6)
 _GRAM, _GRAM_BITS = 6, 22
 _ORDINARY_BYTES, _TOXIC_BYTES = 8192, 512
-_SETTINGS = dict(
-    window_log=15, hash_log=13, chain_log=12, search_log=3, min_match=4, target_length=16,
-    strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False,
-)
+_SETTINGS = {
+    "window_log": 15,
+    "hash_log": 13,
+    "chain_log": 12,
+    "search_log": 3,
+    "min_match": 4,
+    "target_length": 16,
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "write_content_size": False,
+    "write_checksum": False,
+    "write_dict_id": False,
+}
 
 
 def _plain(text: str | None) -> bytes:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -107,6 +107,17 @@ def best_overlap(a: np.ndarray, at_a: int, b: np.ndarray, at_b: int, least: int)
     return best
 
 
+def _tied(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: each text to its smallest partner, and its other partners to that one.
+
+    A text has no more partners on this side than windows of its own, so no group is large.
+    """
+    smallest = F.min("b").over(Window.partitionBy("a"))
+    ties = links.select("a", "b").distinct().select("a", "b", smallest.alias("low"))
+    others = ties.filter("b != low").select(F.col("b").alias("a"), "low")
+    return ties.select("a", "low").union(others).distinct().withColumnRenamed("low", "b")
+
+
 def repeated_passages(
     docs: DataFrame, passage_words: int = 50, shingle_words: int = 5, min_similarity: float = 0.8, hashes: int = 4
 ) -> DataFrame:
@@ -162,7 +173,7 @@ def repeated_passages(
         .mapInPandas(verify, "a long, start long, b long, other_start long"),
         "passage-links",
     )
-    classes = connected_components(links.select("a", "b").distinct())
+    classes = connected_components(_tied(links))
     ends = links.select("a", "b", "start").union(links.select("b", "a", F.col("other_start").alias("start")))
     ends = ends.withColumnRenamed("a", "text_hash")
     starts = ends.select("text_hash", "start").distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list("start")).alias("starts"))

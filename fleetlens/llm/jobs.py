@@ -36,7 +36,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     place = f"{shared_root(spark)}/archives/{uuid.uuid4().hex}"
     archives = stored(warc.write_archives(_table(spark, folder, "pages"), f"{place}/streams"), "archives")
-    index = stored(warc.normalise(archives.repartition(F.col("archive")), f"{place}/records"), "archive-index")
+    # A list of paths is tiny, so Spark would join its partitions; a fixed number gives each archive a task.
+    spread = archives.repartition(max(1, archives.count()))
+    index = stored(warc.normalise(spread, f"{place}/records"), "archive-index")
     return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

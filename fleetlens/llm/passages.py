@@ -22,7 +22,11 @@ aggregate(starts, cast(array() as array<struct<start:long,end:long>>), (done, s)
      concat(slice(done, 1, size(done) - 1), array(named_struct('start', try_element_at(done, -1).start, 'end', s + {words}L))),
      concat(done, array(named_struct('start', s, 'end', s + {words}L)))))
 """
-_WINDOWS = "value long, text_hash long, anchor long, start long, end long"
+_WINDOWS = "value long, text_hash long, anchor long, around long"
+# An odd number and its inverse modulo 2^64, for hashes of runs by differences of running sums.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_FEW_SLICES = 50
 
 
 def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int, int]]:
@@ -45,21 +49,30 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int,
     return found
 
 
+def run_hashes(shingles: np.ndarray, anchors: np.ndarray, least: int) -> np.ndarray:
+    """A hash of the shingles that runs of ``least`` around each anchor can reach, and of the anchor's place in them."""
+    first, last = np.maximum(0, anchors - least + 1), np.minimum(len(shingles), anchors + least)
+    powers = np.full((2, len(shingles)), np.array([[_BASE], [_INVERSE]], np.uint64))
+    powers[:, 0] = 1
+    powers = np.multiply.accumulate(powers, axis=1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles) * powers[0], dtype=np.uint64)])
+    place = ((anchors - first) * 2 * least + last - first).astype(np.uint64)
+    return mix((sums[last] - sums[first]) * powers[1][first] ^ mix(place))
+
+
 def _window_rows(docs: DataFrame, hashes: int, shingle_words: int, least: int) -> DataFrame:
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            parts = [np.zeros((4, 0), np.int64)]
             for text_hash, text in zip(batch["text_hash"], batch["text"]):
                 shingles = ngram_hashes(word_hashes(text), shingle_words)
                 if len(shingles) < least:
                     continue
-                for seed in _SEEDS[:hashes]:
-                    for value, anchor, start, end in compact_windows(mix(shingles ^ seed), least):
-                        rows.append((value, text_hash, anchor, start, end))
-            columns = np.array(rows, np.object_).reshape(-1, 5)
-            value = columns[:, 0].astype(np.uint64).view(np.int64)
-            rest = {n: columns[:, i].astype(np.int64) for i, n in enumerate(("text_hash", "anchor", "start", "end"), 1)}
-            yield pd.DataFrame({"value": value, **rest})
+                found = [w[:2] for seed in _SEEDS[:hashes] for w in compact_windows(mix(shingles ^ seed), least)]
+                value, anchor = np.array([w[0] for w in found], np.uint64), np.array([w[1] for w in found], np.int64)
+                around = run_hashes(shingles, anchor, least)
+                parts.append(np.stack([value.view(np.int64), np.full(len(found), text_hash), anchor, around.view(np.int64)]))
+            yield pd.DataFrame(dict(zip(("value", "text_hash", "anchor", "around"), np.concatenate(parts, axis=1))))
 
     return docs.select("text_hash", "text").mapInPandas(windows, _WINDOWS)
 
@@ -107,6 +120,80 @@ def best_overlap(a: np.ndarray, at_a: int, b: np.ndarray, at_b: int, least: int)
     return best
 
 
+def _fullest_run(marks: np.ndarray, least: int) -> np.ndarray:
+    """The most marks in ``least`` columns on end of each row, whose first column is empty."""
+    sums = marks.cumsum(axis=1, dtype=np.int32)
+    return (sums[:, least:] - sums[:, :-least]).max(axis=1)
+
+
+def alike_slices(
+    slices: list[np.ndarray], leads: list[int], least: int, min_similarity: float
+) -> list[tuple[int, int, int]]:
+    """(slice, first slice of its family, start of the run found, counted from the anchor) for slices with others alike.
+
+    The anchor stands at ``leads`` in each slice.  A family holds all slices that verified overlaps connect.
+    """
+    found: list[tuple[int, int, int]] = []
+    # Two runs this similar differ in so many shingles at most, so they agree in one of any ``lost + 1`` places.
+    lost = least - int(np.ceil(2 * least * min_similarity / (1 + min_similarity) - 1e-9))
+    step = least // 2 // (lost + 1)
+    # Every run around the anchor reaches half its length to one side.
+    out = least // 2 - step * np.arange(lost + 1) if step else np.zeros(1, np.int64)
+    places = least + np.unique([out, -out])
+    # Each slice with its anchor in column ``least``; numbers of its own fill the rest.
+    table = np.repeat(-1 - np.arange(len(slices)), 2 * least + 1).reshape(len(slices), -1)
+    for i, (shingles, lead) in enumerate(zip(slices, leads)):
+        table[i, least - lead : least - lead + len(shingles)] = shingles
+    unseen = np.arange(len(slices))
+    if len(slices) > _FEW_SLICES:
+        # A phrase shorter than a passage may stand in very many texts.  Only slices that share nearly all of some
+        # run with others, whichever, can have a similar one; this takes no comparison of each with each.
+        shared = np.zeros((len(slices), 2 * least), bool)
+        for place in range(1, 2 * least):
+            near = table[:, place - 1 : place + 2]
+            _, code, count = np.unique(near, return_inverse=True, return_counts=True)
+            shared[:, place] = count[code.reshape(near.shape)[:, 1]] > (near == near[:, 1:2]).sum(axis=1)
+        unseen = np.flatnonzero(_fullest_run(shared, least) >= least - lost)
+    while len(unseen):
+        root, unseen = unseen[0], unseen[1:]
+        waiting = [root]
+        while waiting and len(unseen):
+            i = waiting.pop()
+            near = np.zeros(len(unseen), bool)
+            for shift in (-1, 0, 1):
+                near |= (table[unseen[:, None], places + shift] == table[i, places]).any(axis=1)
+            near = unseen[near]
+            same = np.zeros((len(near), 2 * least), bool)
+            for shift in (0, 1, 2):
+                same[:, 1:] |= table[near, shift : shift + 2 * least - 1] == table[i, 1:-1]
+            met = []
+            for j in near[_fullest_run(same, least) >= least - lost]:
+                score, start, other = best_overlap(slices[i], leads[i], slices[j], leads[j], least)
+                if score >= min_similarity:
+                    found += [(int(i), int(root), start - leads[i]), (int(j), int(root), other - leads[j])]
+                    met.append(j)
+            waiting += met
+            unseen = np.setdiff1d(unseen, met, assume_unique=True) if met else unseen
+    return found
+
+
+def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """The rows of each key, from batches sorted by it."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        edges = [0, *(np.flatnonzero(np.diff(batch[key].to_numpy())) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            part = batch.iloc[start:end]
+            if held and held[0][key].iat[0] != part[key].iat[0]:
+                yield pd.concat(held) if len(held) > 1 else held[0]
+                held = []
+            held.append(part)
+    if held:
+        yield pd.concat(held)
+
+
 def _tied(links: DataFrame) -> DataFrame:
     """Fewer links with the same components: each text to its smallest partner, and its other partners to that one.
 
@@ -130,54 +217,57 @@ def repeated_passages(
     ``passage_words``; shorter, empty and null texts are never returned.
 
     Compact windows of ``hashes`` min-hashes meet where texts share a shingle that is the minimum of a whole
-    passage.  Windows that meet are linked to the smallest text among them, not to each other, and every link is
-    verified on the words around it.
+    passage.  Windows with the same words around them hold one passage; of those that differ, every one is compared
+    with all others that it may resemble, until each family of similar passages is complete.
     """
     least = passage_words - shingle_words + 1
     hashed = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     ids = stored(hashed.select("doc_id", "text_hash", word_count(F.col("text")).alias("words")), "text-ids")
     texts = ids.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("words").alias("words"), F.count("*").alias("copies"))
     texts = stored(texts.filter(F.col("words") >= passage_words), "texts")
-    windows = stored(_window_rows(hashed, hashes, shingle_words, least), "windows")
-    # Of each shingle's windows, that of the smallest text stands for all.
-    window = F.struct("text_hash", "anchor", "start", "end")
-    met = windows.groupBy("value").agg(F.min(window).alias("other"), F.max("text_hash").alias("last"))
-    met = met.filter(F.col("other.text_hash") != F.col("last")).select("value", "other")
-    pairs = windows.join(met, "value").filter(F.col("text_hash") != F.col("other.text_hash"))
-    # Windows of several hashes over one passage agree on its alignment; one for each stretch is verified.
-    pairs = stored(
-        pairs.select("text_hash", "anchor", F.col("other.text_hash").alias("other_hash"), F.col("other.anchor").alias("other_anchor"))
-        .groupBy("text_hash", "other_hash", F.floor(F.col("anchor") / least).alias("stretch"), (F.col("anchor") - F.col("other_anchor")).alias("shift"))
-        .agg(F.min("anchor").alias("anchor"), F.min("other_anchor").alias("other_anchor"))
-        .drop("stretch", "shift"),
-        "window-pairs",
-    )
-    wanted = pairs.select("text_hash", "anchor").union(pairs.select("other_hash", "other_anchor")).distinct()
-    slices = stored(_slices(hashed, wanted.join(texts, "text_hash"), shingle_words, least), "slices")
-    others = slices.select(F.col("text_hash").alias("other_hash"), F.col("anchor").alias("other_anchor"), F.col("first").alias("other_first"), F.col("shingles").alias("other_shingles"))
+    windows = stored(_window_rows(hashed, hashes, shingle_words, least).dropDuplicates(["value", "text_hash", "anchor"]), "windows")
+    sample = F.min(F.struct("text_hash", "anchor")).alias("sample")
+    runs = windows.groupBy("value", "around").agg(sample, F.max("text_hash").alias("last"))
+    met = runs.groupBy("value").agg(F.count("*").alias("runs"), F.min("sample.text_hash").alias("low"), F.max("last").alias("high"))
+    runs = runs.join(met.filter("low < high").select("value", "runs"), "value")
+    runs = stored(runs.select("value", "around", "sample.text_hash", "sample.anchor", (F.col("sample.text_hash") < F.col("last")).alias("shared"), "runs"), "runs")
+    differing = runs.filter("runs > 1").select("value", "around", "text_hash", "anchor")
+    slices = _slices(hashed, differing.select("text_hash", "anchor").distinct().join(texts, "text_hash"), shingle_words, least)
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for a, at, first, mine, b, other_at, other_first, theirs in batch.itertuples(index=False, name=None):
-                score, start, other = best_overlap(
-                    np.frombuffer(mine, np.uint32), at - first, np.frombuffer(theirs, np.uint32), other_at - other_first, least
-                )
-                if score >= min_similarity:
-                    rows.append((a, first + start, b, other_first + other))
-            yield pd.DataFrame(rows, columns=["a", "start", "b", "other_start"], dtype=np.int64)
-
-    joined = pairs.join(slices, ["text_hash", "anchor"]).join(others, ["other_hash", "other_anchor"])
-    links = stored(
-        joined.select("text_hash", "anchor", "first", "shingles", "other_hash", "other_anchor", "other_first", "other_shingles")
-        .mapInPandas(verify, "a long, start long, b long, other_start long"),
-        "passage-links",
+    def families(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        for group in _groups(batches, "value"):
+            around = group["around"].to_numpy()
+            parts = [np.frombuffer(x, np.uint32) for x in group["shingles"]]
+            for i, root, start in alike_slices(parts, group["lead"].tolist(), least, min_similarity):
+                rows.append((group["value"].iat[0], around[i], around[root], start))
+        yield pd.DataFrame(rows, columns=["value", "around", "family", "start"], dtype=np.int64)
+
+    compared = differing.join(slices, ["text_hash", "anchor"]).select("value", "around", (F.col("anchor") - F.col("first")).alias("lead"), "shingles")
+    alike = compared.repartition("value").sortWithinPartitions("value", "around").mapInPandas(
+        families, "value long, around long, family long, start long"
+    )
+    alike = stored(alike.distinct(), "families")
+    # Texts with the same words around a shingle share all of them, from the first run on.
+    roots = alike.select("value", "around", "family").distinct()
+    same = runs.filter("shared").join(roots, ["value", "around"], "left").select(
+        "value", "around", F.coalesce("family", "around").alias("family"), F.lit(1 - least).cast("long").alias("start")
+    )
+    held = windows.join(alike.union(same), ["value", "around"]).select(
+        "value", "family", "text_hash", F.greatest(F.lit(0), F.col("anchor") + F.col("start")).alias("start")
     )
-    classes = connected_components(_tied(links))
-    ends = links.select("a", "b", "start").union(links.select("b", "a", F.col("other_start").alias("start")))
-    ends = ends.withColumnRenamed("a", "text_hash")
-    starts = ends.select("text_hash", "start").distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list("start")).alias("starts"))
-    counts = ends.groupBy("text_hash").agg(F.countDistinct("b").alias("links"))
+    held = stored(held.distinct(), "held")
+    # Passages held by the same texts count as one group.
+    members = held.select("value", "family", "text_hash").distinct()
+    sets = members.groupBy("value", "family").agg(
+        F.count("*").alias("size"), F.min("text_hash").alias("b"), F.xxhash64(F.bit_xor(F.xxhash64("text_hash")), F.bit_xor(F.xxhash64("text_hash", F.lit(1))), F.count("*")).alias("set")
+    )
+    held = stored(held.join(sets.filter("size > 1"), ["value", "family"]).select(F.col("text_hash").alias("a"), "start", "b", "set").distinct(), "shared")
+    classes = stored(connected_components(_tied(held.filter("a != b"))), "classes")
+
+    ends = held.filter("a != b").select("a", "b")
+    counts = ends.union(ends.select("b", "a")).groupBy(F.col("a").alias("text_hash")).agg(F.countDistinct("b").alias("links"))
+    starts = held.select(F.col("a").alias("text_hash"), "start").distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list("start")).alias("starts"))
     shared = (
         texts.join(starts, "text_hash", "left")
         .join(counts, "text_hash", "left")

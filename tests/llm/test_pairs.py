@@ -80,6 +80,19 @@ def test_shared_passages(spark):
     assert passages.repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_edited_variants_do_not_hide_a_shared_passage(spark):
+    # Made-up texts: of each passage, two hold it unchanged and 25 with words changed all over.
+    rows = []
+    for p in range(4):
+        passage = words(55, p).split()
+        for i in range(27):
+            held = [w if i > 24 or (j + i) % 17 else f"w{i}x{j}" for j, w in enumerate(passage)]
+            doc_id = 100 * p + i
+            rows.append((doc_id, f"{words(60, 1000 + doc_id)} {' '.join(held)} {words(60, 2000 + doc_id)}", "x"))
+    found = {r["doc_id"]: r["class_id"] for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {100 * p + i: 100 * p + 25 for p in range(4) for i in (25, 26)}
+
+
 def test_compact_windows_cover_each_run_once():
     values = np.random.default_rng(0).integers(0, 1 << 40, 60).astype(np.uint64)
     windows = passages.compact_windows(values, 10)

@@ -26,6 +26,8 @@ _WINDOWS = "value long, text_hash long, anchor long, around long"
 # An odd number and its inverse modulo 2^64, for hashes of runs by differences of running sums.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# Bytes that a task may use at a time to count texts.
+_COUNT_BYTES = 1 << 26
 _FEW_SLICES = 50
 
 
@@ -177,6 +179,24 @@ def alike_slices(
     return found
 
 
+def count_partners(texts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, number of other texts in any of its groups), given one text and group per membership."""
+    names, text = np.unique(texts, return_inverse=True)
+    group = np.unique(groups, return_inverse=True)[1]
+    order = np.argsort(text, kind="stable")
+    firsts = np.searchsorted(text[order], np.arange(len(names)))
+    total = np.zeros(len(names), np.int64)
+    # One bit for each text of a stretch; a text's groups are united bit by bit.
+    width = 8 * max(1, min(-(-len(names) // 8), _COUNT_BYTES // len(text)))
+    for low in range(0, len(names), width):
+        inside = (text >= low) & (text < low + width)
+        bits = np.zeros((group.max() + 1, width // 8), np.uint8)
+        at = text[inside] - low
+        np.bitwise_or.at(bits, (group[inside], at // 8), (1 << (at % 8)).astype(np.uint8))
+        total += np.bitwise_count(np.bitwise_or.reduceat(bits[group[order]], firsts)).sum(axis=1, dtype=np.int64)
+    return names, total - 1
+
+
 def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """The rows of each key, from batches sorted by it."""
     held: list[pd.DataFrame] = []
@@ -212,8 +232,8 @@ def repeated_passages(
 
     A passage is a run of ``passage_words`` words whose shingles of ``shingle_words`` words have a Jaccard similarity of
     at least ``min_similarity`` with those of a run in another document.  ``passages`` lists the word ranges
-    found (start, end), ``links`` counts links between different texts, and class_id is the smallest doc_id
-    that shared passages reach.  Exact copies of a text form one class whatever its length in words over
+    found (start, end), ``links`` counts the other texts, copies once, that hold one of them in the same or a similar
+    form, and class_id is the smallest doc_id that shared passages reach.  Exact copies of a text form one class whatever its length in words over
     ``passage_words``; shorter, empty and null texts are never returned.
 
     Compact windows of ``hashes`` min-hashes meet where texts share a shingle that is the minimum of a whole
@@ -265,8 +285,13 @@ def repeated_passages(
     held = stored(held.join(sets.filter("size > 1"), ["value", "family"]).select(F.col("text_hash").alias("a"), "start", "b", "set").distinct(), "shared")
     classes = stored(connected_components(_tied(held.filter("a != b"))), "classes")
 
-    ends = held.filter("a != b").select("a", "b")
-    counts = ends.union(ends.select("b", "a")).groupBy(F.col("a").alias("text_hash")).agg(F.countDistinct("b").alias("links"))
+    def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(batches, "component"):
+            names, count = count_partners(group["a"].to_numpy(), group["set"].to_numpy())
+            yield pd.DataFrame({"text_hash": names, "links": count})
+
+    grouped = held.select("a", "set").distinct().join(classes, F.col("a") == F.col("node")).select("component", "a", "set")
+    counts = grouped.repartition("component").sortWithinPartitions("component").mapInPandas(partners, "text_hash long, links long")
     starts = held.select(F.col("a").alias("text_hash"), "start").distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list("start")).alias("starts"))
     shared = (
         texts.join(starts, "text_hash", "left")

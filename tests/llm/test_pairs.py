@@ -93,6 +93,14 @@ def test_edited_variants_do_not_hide_a_shared_passage(spark):
     assert found == {100 * p + i: 100 * p + 25 for p in range(4) for i in (25, 26)}
 
 
+def test_links_count_all_texts_that_share_a_passage(spark):
+    shared, other = words(60, 1), words(60, 2)
+    rows = [(i, f"{words(70, 10 + i)} {shared} {words(70, 30 + i)}", "x") for i in range(6)]
+    rows += [(6, f"{rows[0][1]} {other}", "x"), (7, f"{words(80, 50)} {other}", "x"), (8, rows[1][1], "x")]
+    found = {r["doc_id"]: r["links"] for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {**{i: 6 for i in range(6)}, 6: 7, 7: 1, 8: 6}
+
+
 def test_compact_windows_cover_each_run_once():
     values = np.random.default_rng(0).integers(0, 1 << 40, 60).astype(np.uint64)
     windows = passages.compact_windows(values, 10)

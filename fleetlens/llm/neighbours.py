@@ -119,7 +119,7 @@ def nearest(
     result = "query_id long, rank int, vec_id long, score double"
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], result)
-    usable = usable.filter(F.size("embedding") == sizes["width"])
+    usable = usable.filter(F.size("embedding") == sizes["width"]).dropDuplicates(["vec_id", "embedding"])
     share = min(1.0, sample_rows / sizes["count"])
     # A hash picks the sample, so it does not depend on how the table is laid out.
     chosen = usable.filter((F.xxhash64("vec_id") / 2.0**64 + 0.5) < share).select("embedding")

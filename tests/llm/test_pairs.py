@@ -176,3 +176,10 @@ def test_few_or_no_vectors(spark):
     found = neighbours.nearest(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
     assert [r["vec_id"] for r in found] == [1, 2]
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_a_repeated_row_takes_one_place(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)] + [(1, [1.0, 0.1])] * 4
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.sources.storage import stored
@@ -108,8 +108,8 @@ def nearest(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest of ``vectors`` to each of ``queries`` by cosine.
 
-    Both have (vec_id, embedding).  The trees are fitted on at most about ``sample_rows`` rows, every row is
-    indexed, and each query is compared exactly with the rows of the most promising leaves, ``candidates``
+    Both have (vec_id, embedding).  The trees are fitted on at most about ``sample_rows`` vectors, every distinct
+    vector is indexed, and each query is compared exactly with the rows of the most promising leaves, ``candidates``
     or more with repeats between trees.  Ties go to the smaller vec_id.  A query never finds its own vec_id;
     with fewer than k other rows it finds all.  Null, zero and non-finite vectors, those with null components or
     another length than most, and rows without an id take no part.  Repeated rows count once.
@@ -120,9 +120,13 @@ def nearest(
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], result)
     usable = usable.filter(F.size("embedding") == sizes["width"]).dropDuplicates(["vec_id", "embedding"])
-    share = min(1.0, sample_rows / sizes["count"])
+    # Each distinct vector is indexed once.  Of its copies, a result takes k at most, besides the query itself.
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    usable = usable.withColumn("place", place).filter(F.col("place") <= k + 1)
+    usable = stored(usable.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids")), "vectors")
+    share = min(1.0, sample_rows / usable.count())
     # A hash picks the sample, so it does not depend on how the table is laid out.
-    chosen = usable.filter((F.xxhash64("vec_id") / 2.0**64 + 0.5) < share).select("embedding")
+    chosen = usable.filter((F.xxhash64("vec_ids") / 2.0**64 + 0.5) < share).select("embedding")
     sample = _unit(_matrix(chosen.toPandas()["embedding"])) if share else np.zeros((0, sizes["width"]))
     if not len(sample):
         sample = np.ones((1, sizes["width"]))
@@ -135,13 +139,13 @@ def nearest(
                 yield pd.DataFrame(
                     {
                         "leaf": leaves.ravel(),
-                        "vec_id": np.repeat(batch["vec_id"].to_numpy(), trees),
+                        "vec_ids": np.repeat(batch["vec_ids"].to_numpy(), trees),
                         "embedding": np.repeat(batch["embedding"].to_numpy(), trees),
                     }
                 )
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    indexed = stored(usable.mapInPandas(index, f"leaf long, vec_id long, embedding {kind}"), "index")
+    indexed = stored(usable.mapInPandas(index, f"leaf long, vec_ids array<long>, embedding {kind}"), "index")
     held = np.zeros(forest.leaves, np.int64)
     for row in indexed.groupBy("leaf").count().collect():
         held[row["leaf"]] = row["count"]
@@ -161,16 +165,17 @@ def nearest(
     )
     counts = F.create_map(*[F.lit(int(x)) for leaf in np.flatnonzero(pieces > 1) for x in (leaf, pieces[leaf])]) if (pieces > 1).any() else None
     spread = F.lit(1) if counts is None else F.coalesce(counts[F.col("leaf").cast("int")], F.lit(1))
-    pieced = indexed.withColumn("piece", F.pmod(F.xxhash64("vec_id"), spread.cast("long")))
+    pieced = indexed.withColumn("piece", F.pmod(F.xxhash64("vec_ids"), spread.cast("long")))
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, table = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+        ids, table = np.concatenate(rows["vec_ids"].to_numpy()), _matrix(rows["embedding"])
+        row = np.repeat(np.arange(len(rows)), rows["vec_ids"].map(len))
         lengths = np.sqrt((table * table).sum(axis=1))
         found = []
         for query_id, vector in zip(asked["query_id"], _matrix(asked["vector"])):
-            score = (table * vector).sum(axis=1) / (lengths * np.sqrt((vector * vector).sum()))
+            score = ((table * vector).sum(axis=1) / (lengths * np.sqrt((vector * vector).sum())))[row]
             score[ids == query_id] = -np.inf
             best = np.lexsort((ids, -score))[: k + np.count_nonzero(ids == query_id)]
             best = best[ids[best] != query_id][:k]

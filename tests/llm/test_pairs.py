@@ -183,3 +183,22 @@ def test_a_repeated_row_takes_one_place(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = neighbours.nearest(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
     assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
+def recall(spark, table: np.ndarray, queries: list[int], **settings: int) -> float:
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.filter(vectors["vec_id"].isin(queries)), **settings).toPandas()
+    unit, hits = table / np.linalg.norm(table, axis=1, keepdims=True), 0
+    for q in queries:
+        near = (unit @ unit[q]).round(12)
+        near[q] = -2
+        hits += len(set(np.lexsort((np.arange(len(table)), -near))[:5]) & set(found["vec_id"][found["query_id"] == q]))
+    return hits / 5 / len(queries)
+
+
+def test_many_copies_do_not_end_the_search(spark):
+    draws = np.random.default_rng(1)
+    table = draws.normal(size=(3000, 8))
+    table[1000:] = table[999]
+    table[:40] = table[999] + draws.normal(size=(40, 8)) * 0.7
+    assert recall(spark, table, list(range(40)), candidates=1900) >= 0.9

@@ -14,6 +14,8 @@ from fleetlens.sources.storage import stored
 
 # Rows of one leaf that a task compares at a time.
 _PIECE_ROWS = 4096
+# Queries compared with all vectors to learn how far to search.
+_TRIED_QUERIES = 200
 
 
 class Forest:
@@ -61,24 +63,31 @@ class Forest:
             out[:, tree] = -1 - node
         return out
 
-    def search(self, vector: np.ndarray, sizes: np.ndarray, enough: int) -> list[int]:
-        """Leaves in order of promise over all trees, until they hold ``enough`` rows.
+    def walk(self, vector: np.ndarray) -> Iterator[int]:
+        """All leaves in order of promise over all trees.
 
         One queue serves the whole forest.  A branch is as promising as the worst plane crossed on the way.
         """
         margins = self.normals @ vector
         queue = [(-np.inf, root) for root in self.roots]
         heapq.heapify(queue)
-        found, rows = [], 0
-        while queue and rows < enough:
+        while queue:
             worst, node = heapq.heappop(queue)
             while node >= 0:
                 margin = margins[node]
                 near, far = (self.right[node], self.left[node]) if margin > 0 else (self.left[node], self.right[node])
                 heapq.heappush(queue, (max(worst, abs(margin)), far))
                 node = near
-            found.append(int(-1 - node))
-            rows += sizes[-1 - node]
+            yield int(-1 - node)
+
+    def search(self, vector: np.ndarray, sizes: np.ndarray, enough: int) -> list[int]:
+        """The most promising leaves that hold ``enough`` rows together."""
+        found, rows = [], 0
+        for leaf in self.walk(vector):
+            found.append(leaf)
+            rows += sizes[leaf]
+            if rows >= enough:
+                break
         return found
 
 
@@ -97,6 +106,42 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _enough(forest: Forest, sizes: np.ndarray, vectors: DataFrame, asked: pd.DataFrame, k: int, recall: float) -> int:
+    """How many rows each search must reach to find a share ``recall`` of the true neighbours of the queries ``asked``.
+
+    The true ones come from comparing these queries with all ``vectors`` (vec_ids, embedding).
+    """
+    units, own = _unit(_matrix(asked["embedding"])), asked["vec_id"].to_numpy()
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: list[list[tuple]] = [[] for _ in own]
+        for batch in batches:
+            if not len(batch):
+                continue
+            table, ids = _unit(_matrix(batch["embedding"])), batch["vec_ids"].to_numpy()
+            far = -(table @ units.T)
+            # One vector may hold the query's own id only.
+            top = np.argsort(far, axis=0, kind="stable")[: k + 1]
+            for q in range(len(own)):
+                leaves = forest.leaves_of(table[top[:, q]])
+                hits = [(far[i, q], v, at.tolist()) for i, at in zip(top[:, q], leaves) for v in ids[i] if v != own[q]]
+                best[q] = sorted(best[q] + hits)[:k]
+        yield pd.DataFrame([(q, *hit) for q, hits in enumerate(best) for hit in hits], columns=["query", "far", "vec_id", "leaves"])
+
+    found = vectors.mapInPandas(closest, "query long, far double, vec_id long, leaves array<long>")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("far", "vec_id", "leaves"))), 1, k)
+    needed = []
+    for row in found.groupBy("query").agg(best.alias("best")).collect():
+        missing, rows = [set(hit["leaves"]) for hit in row["best"]], 0
+        for leaf in forest.walk(units[row["query"]]):
+            left = [leaves for leaves in missing if leaf not in leaves]
+            needed += [rows + 1] * (len(missing) - len(left))
+            missing, rows = left, rows + int(sizes[leaf])
+            if not missing:
+                break
+    return sorted(needed)[int(np.ceil(recall * len(needed))) - 1] if needed else 0
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
@@ -105,12 +150,14 @@ def nearest(
     leaf_rows: int = 256,
     candidates: int = 32_000,
     sample_rows: int = 20_000,
+    recall: float = 0.93,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest of ``vectors`` to each of ``queries`` by cosine.
 
     Both have (vec_id, embedding).  The trees are fitted on at most about ``sample_rows`` vectors, every distinct
     vector is indexed, and each query is compared exactly with the rows of the most promising leaves, ``candidates``
-    or more with repeats between trees.  Ties go to the smaller vec_id.  A query never finds its own vec_id;
+    or more with repeats between trees: as many as a sample of the queries, compared with all vectors, needs to find
+    a share ``recall`` of its true neighbours.  Ties go to the smaller vec_id.  A query never finds its own vec_id;
     with fewer than k other rows it finds all.  Null, zero and non-finite vectors, those with null components or
     another length than most, and rows without an id take no part.  Repeated rows count once.
     """
@@ -151,16 +198,22 @@ def nearest(
         held[row["leaf"]] = row["count"]
     pieces = -(-held // _PIECE_ROWS)
 
+    asked = queries.filter(F.col("vec_id").isNotNull() & _usable(F.col("embedding")) & (F.size("embedding") == sizes["width"]))
+    # Repeats between trees aside, this many rows must hold k others.
+    enough = max(candidates, trees * (k + 1))
+    if held.sum() > enough:
+        tried = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_TRIED_QUERIES).toPandas()
+        if len(tried):
+            enough = max(enough, _enough(forest, held, usable, tried, k, recall))
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query_id, vector, unit in zip(batch["vec_id"], batch["embedding"], _unit(_matrix(batch["embedding"])) if len(batch) else []):
-                # Repeats between trees aside, this many rows must hold k others.
-                leaves = forest.search(unit, held, max(candidates, trees * (k + 1)))
+                leaves = forest.search(unit, held, enough)
                 slots = [(leaf, piece) for leaf in leaves for piece in range(pieces[leaf])]
                 yield pd.DataFrame(slots, columns=["leaf", "piece"]).assign(query_id=query_id, vector=[vector] * len(slots))
 
-    asked = queries.filter(F.col("vec_id").isNotNull() & _usable(F.col("embedding")) & (F.size("embedding") == sizes["width"]))
-    routed = asked.select("vec_id", "embedding").dropDuplicates(["vec_id"]).mapInPandas(
+    routed = asked.mapInPandas(
         route, f"leaf long, piece long, query_id long, vector {queries.schema['embedding'].dataType.simpleString()}"
     )
     counts = F.create_map(*[F.lit(int(x)) for leaf in np.flatnonzero(pieces > 1) for x in (leaf, pieces[leaf])]) if (pieces > 1).any() else None

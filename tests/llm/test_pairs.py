@@ -202,3 +202,8 @@ def test_many_copies_do_not_end_the_search(spark):
     table[1000:] = table[999]
     table[:40] = table[999] + draws.normal(size=(40, 8)) * 0.7
     assert recall(spark, table, list(range(40)), candidates=1900) >= 0.9
+
+
+def test_the_search_goes_as_far_as_recall_needs(spark):
+    table = np.random.default_rng(2).normal(size=(3000, 32))
+    assert recall(spark, table, list(range(0, 3000, 50)), candidates=500) >= 0.9

@@ -199,9 +199,9 @@ def recall(spark, table: np.ndarray, queries: list[int], **settings: int) -> flo
 def test_many_copies_do_not_end_the_search(spark):
     draws = np.random.default_rng(1)
     table = draws.normal(size=(3000, 8))
-    table[1000:] = table[999]
-    table[:40] = table[999] + draws.normal(size=(40, 8)) * 0.7
-    assert recall(spark, table, list(range(40)), candidates=1900) >= 0.9
+    table[2000:] = table[1999]
+    table[:40] = table[1999] + draws.normal(size=(40, 8))
+    assert recall(spark, table, list(range(40)), trees=1, candidates=900) >= 0.9
 
 
 def test_the_search_goes_as_far_as_recall_needs(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
+    alignment,
     decontaminate,
     mixing,
     neighbours,
@@ -18,6 +19,7 @@ from fleetlens.llm import (
     personal,
     quality,
     simhash,
+    token_counts,
     toxicity,
     warc,
 )
@@ -99,3 +101,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of sources weighing 1, 2, 3, repeating, takes."""
     mixed = mixing.mixed(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual the pairs that meet are in all documents."""
+    byte_level, pieces = alignment.load_tokenizers()
+    found = alignment.aligned(_table(spark, folder, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    found = found.withColumn("groups_sha256", digest).drop("groups")
+    counted = alignment.with_corpus_counts(found, alignment.vocabulary_size(pieces))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_tokens(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds ``limit``."""
+    docs = _table(spark, folder, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(docs["text"], token_counts.load_tokenizer()).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -21,8 +21,10 @@ from fleetlens.operators.scoring import score_records
 from fleetlens.operators.sequence import with_previous
 
 DAY = ["VehicleID", "Date"]
-# A reading with all that its successor needs; compares in reading order.
-_READING = F.struct(*READING_ORDER)
+
+def _reading() -> Column:
+    """A reading with all that its successor needs; compares in reading order."""
+    return F.struct(*READING_ORDER)
 
 
 def _acceleration(time: Column, speed: Column, earlier_time: Column, earlier_speed: Column) -> Column:
@@ -38,7 +40,7 @@ def day_pieces(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFram
     """
     x = with_previous(clean, DAY, READING_ORDER, ["timestamp", "gps_speed"], cfg.sequence_bucket_seconds)
     change = _acceleration(F.col("timestamp"), F.col("gps_speed"), F.col("prev_timestamp"), F.col("prev_gps_speed"))
-    flagged = flag_events(x.withColumn("acceleration", change), cfg).withColumn("_reading", _READING)
+    flagged = flag_events(x.withColumn("acceleration", change), cfg).withColumn("_reading", _reading())
     edges = flagged.groupBy(*DAY).agg(F.min("_reading").alias("first"), F.max("_reading").alias("last"))
     return event_counts(flagged, *DAY).join(edges, DAY)
 
@@ -67,7 +69,7 @@ def pieces_as_published(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) ->
     """
     arrived = F.to_date("received_at")
     pieces = day_pieces(clean.filter(arrived <= F.col("Date")), cfg)
-    seen = clean.groupBy("VehicleID", F.greatest(arrived, F.date_add("Date", 1)).alias("Date")).agg(F.max(_READING).alias("seen"))
+    seen = clean.groupBy("VehicleID", F.greatest(arrived, F.date_add("Date", 1)).alias("Date")).agg(F.max(_reading()).alias("seen"))
     both = pieces.unionByName(seen, allowMissingColumns=True)
     so_far = Window.partitionBy("VehicleID").orderBy("Date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return joined_days(both.withColumn("seen", F.max("seen").over(so_far)).filter("Records IS NOT NULL"), F.col("seen"), cfg)

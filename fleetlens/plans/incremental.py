@@ -1,25 +1,27 @@
 """Keeping the daily tables current as readings arrive in batches by arrival day.
 
-Each batch is one UTC day of ``received_at``.  A log records how many readings of
-each day have been applied, so a rerun after a stop skips what is done, and a day
-that has grown since is applied again.  Merges write full values for the vehicle-days
-a batch affects, so applying a batch twice changes nothing.
+Each batch is one UTC day of ``received_at``.  A log records how many readings of each day have been applied, so a
+rerun after a stop skips what is done, and a day that has grown since is applied again.  A batch reads its own rows and
+the stored readings of the days it touches, never everything received so far.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
-from fleetlens.operators.cleaning import clean_typed
-from fleetlens.operators.motion import READING_ORDER, flagged_readings
-from fleetlens.operators.rollups import daily_summary, safety_daily
 from fleetlens.plans.common import load
-from fleetlens.sources.storage import job_path, stored
-from fleetlens.sources.tables_store import BatchLog, upsert_partitions
+from fleetlens.sources.day_store import DayStore
+from fleetlens.sources.storage import job_path
+from fleetlens.sources.tables_store import BatchLog
+
+# Version of the stored state's layout; a new layout starts from empty state
+# instead of misreading the old one.
+STATE_LAYOUT = "layout-4"
+
 
 def arrival_batches(readings: DataFrame) -> dict[str, int]:
     """Readings per UTC arrival day, oldest day first (one small aggregate to the driver)."""
@@ -28,42 +30,27 @@ def arrival_batches(readings: DataFrame) -> dict[str, int]:
 
 
 def _batch(readings: DataFrame, day: str) -> DataFrame:
-    return readings.filter(F.to_date("received_at") == F.lit(day).cast("date"))
-
-
-# Version of the stored state's layout; a new layout starts from empty state
-# instead of misreading the old one.
-STATE_LAYOUT = "layout-3"
-_DAY = ["VehicleID", "Date"]
+    """One arrival day; a range of times lets the scan skip files and row groups of other days."""
+    after = (datetime.date.fromisoformat(day) + datetime.timedelta(days=1)).isoformat()
+    start, end = (F.lit(d).cast("timestamp") for d in (day, after))
+    return readings.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
-def _apply_batches(spark: SparkSession, readings: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame], None]) -> None:
-    """Call ``merge(received, batch)`` for each arrival day with readings not yet applied, oldest first.
-
-    ``received`` is everything that has arrived up to the newest day applied so far.
-    """
-    log = BatchLog(spark, f"{root}/applied")
+def _apply_batches(readings: DataFrame, store: DayStore, update: Callable[[DataFrame], None]) -> None:
+    """Add each arrival day with readings not yet applied to the store, oldest first, and update what it touches."""
+    log = BatchLog(store.spark, f"{store.root}/applied")
     done = log.applied()
     for day, rows in arrival_batches(readings).items():
-        if rows == done.get(day):
-            continue
-        newest = max([day, *done])
-        merge(readings.filter(F.to_date("received_at") <= F.lit(newest).cast("date")), _batch(readings, day))
-        log.record(day, rows)
-        done[day] = rows
-
-
-def merge_daily_batch(spark: SparkSession, table: str, received: DataFrame, batch: DataFrame) -> None:
-    """Recompute the daily summary of the vehicle-days in ``batch`` from all readings received, and upsert them."""
-    days = clean_typed(batch).select(*_DAY).distinct()
-    upsert_partitions(spark, table, daily_summary(clean_typed(received).join(days, _DAY, "left_semi")), _DAY, "Date")
+        if rows != done.get(day):
+            update(store.add(_batch(readings, day), day))
+            log.record(day, rows)
 
 
 def run_daily_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
     """Apply every arrival day with new readings; return the stored daily summary."""
-    table = f"{root}/daily_summary"
-    _apply_batches(spark, readings, root, lambda received, batch: merge_daily_batch(spark, table, received, batch))
-    return spark.read.parquet(table).select(*_DAY, "Avg_Speed", "Max_Speed", "Avg_RPM", "Max_RPM", "Records")
+    store = DayStore(spark, root)
+    _apply_batches(readings, store, store.update_daily_summary)
+    return store.daily_summary()
 
 
 def incremental_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,36 +59,11 @@ def incremental_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_daily_merge(spark, load(spark, sf_dir, "readings"), root)
 
 
-def affected_days(received: DataFrame, batch: DataFrame) -> DataFrame:
-    """(VehicleID, Date, changed) of the days whose readings a safety merge needs.
-
-    A new reading changes its own day and the first acceleration of the vehicle's next active day.  Both are
-    ``changed``; the active day before each of them is needed for the reading it starts from.
-    """
-    touched = clean_typed(batch).select(*_DAY).distinct().withColumn("touched", F.lit(True))
-    active = clean_typed(received).join(touched.select("VehicleID").distinct(), "VehicleID", "left_semi").select(*_DAY).distinct()
-    by_date = Window.partitionBy("VehicleID").orderBy("Date")
-    marked = active.join(touched, _DAY, "left").withColumn("touched", F.coalesce("touched", F.lit(False)))
-    marked = marked.withColumn("changed", F.col("touched") | F.lag("touched", 1, False).over(by_date))
-    marked = marked.withColumn("needed", F.col("changed") | F.lead("changed", 1, False).over(by_date))
-    return marked.filter("needed").select(*_DAY, "changed")
-
-
-def merge_safety_batch(
-    spark: SparkSession, table: str, received: DataFrame, batch: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG
-) -> None:
-    """Recompute the daily safety counts that ``batch`` can change, from the readings around them, and upsert them."""
-    days = stored(affected_days(received, batch), "affected-days")
-    flagged = flagged_readings(clean_typed(received).join(days, _DAY, "left_semi"), READING_ORDER, cfg)
-    counts = safety_daily(flagged).join(days.filter("changed"), _DAY, "left_semi")
-    upsert_partitions(spark, table, counts, _DAY, "Date")
-
-
 def run_safety_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
     """Apply every arrival day with new readings; return the stored daily safety counts."""
-    table = f"{root}/safety_daily"
-    _apply_batches(spark, readings, root, lambda received, batch: merge_safety_batch(spark, table, received, batch))
-    return spark.read.parquet(table).select(*_DAY, *COUNT_COLUMNS, "Records")
+    store = DayStore(spark, root)
+    _apply_batches(readings, store, store.update_safety_daily)
+    return store.safety_daily()
 
 
 def incremental_safety_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fleetlens.sources.storage import stored
+
 _PARTS_PER_DATE = 4
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -30,7 +32,7 @@ def upsert_partitions(
     spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], partition: str
 ) -> None:
     """Replace the rows of ``key`` present in ``updates``; only partitions the updates touch are rewritten."""
-    key = list(key)
+    key, updates = list(key), stored(updates, "updates")
     current = read_or_empty(spark, path, updates.schema)
     touched = updates.select(partition).distinct()
     kept = current.join(touched, partition, "left_semi").join(updates.select(*key), key, "left_anti")
@@ -49,6 +51,11 @@ def upsert_partitions(
     )
 
 
+def replace_batch(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Write ``rows`` in place of what their ``partitions`` held; a batch with partitions of its own can so be repeated."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
 class BatchLog:
     """How many rows of each batch have been applied: a small append-only table."""
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
 from fleetlens.operators.cleaning import clean_typed, split_csv_lines
 from fleetlens.operators.insights import dedupe_by_first_arrival
-from fleetlens.operators.motion import READING_ORDER, flagged_readings
-from fleetlens.operators.rollups import hourly_event_counts, safety_daily, safety_summary
+from fleetlens.operators.rollups import hourly_event_counts, safety_summary
 from fleetlens.operators.scoring import score_safety
 from fleetlens.plans.ingest import kept_lines
 from fleetlens.schemas import RAW_FEED_DDL, READINGS_DDL
-from fleetlens.sources.tables_store import read_or_empty, upsert_partitions
+from fleetlens.sources.day_store import DayStore
+from fleetlens.sources.storage import stored
+from fleetlens.sources.tables_store import read_or_empty, replace_batch, upsert_partitions
 
 
 def readings_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -76,21 +77,28 @@ def stream_hourly_event_counts(
 
 
 def stream_dedupe(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Emit each message id once, with its earliest-arriving copy.
+    """Keep each message id once, with its earliest-arriving copy, whatever the order in which files land.
 
-    Each micro-batch keeps the earliest copy per id and drops ids that earlier
-    batches emitted; its output is written under its own batch partition, so a
-    replayed batch rewrites exactly what it wrote before.
+    A micro-batch writes the ids it brings under its own partition, so a replayed batch rewrites exactly what it
+    wrote before.  Only ids and arrival times of earlier output are read to find known ids.  Where a copy turns out
+    to have arrived earlier than the one kept, it takes that one's place, and only the partitions with such ids are
+    written anew.
     """
     cols = ("reading_id", "VehicleID", "timestamp", "gps_speed", "rpm", "received_at")
 
     def emit(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        first = dedupe_by_first_arrival(batch.select(*cols), "reading_id", "received_at").select(*cols)
-        schema = first.schema.add("epoch", "long")
-        earlier = read_or_empty(s, table, schema).filter(F.col("epoch") < epoch).select("reading_id")
-        new = first.join(earlier, "reading_id", "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(table)
+        first = stored(dedupe_by_first_arrival(batch.select(*cols), "reading_id", "received_at").select(*cols), "first-copies")
+        kept = read_or_empty(s, table, first.schema.add("epoch", "long")).filter(F.col("epoch") < epoch)
+        known = kept.select("reading_id", F.col("received_at").alias("known_at"), "epoch")
+        met = stored(first.join(known, "reading_id"), "known-copies")
+        earlier = met.filter("received_at < known_at").drop("known_at")
+        epochs = [r["epoch"] for r in earlier.select("epoch").distinct().collect()]
+        if epochs:
+            others = kept.filter(F.col("epoch").isin(epochs)).join(earlier.select("reading_id"), "reading_id", "left_anti")
+            replace_batch(stored(others.unionByName(earlier), "mended-copies"), table, ["epoch"])
+        new = first.join(met.select("reading_id"), "reading_id", "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))
+        replace_batch(new, table, ["epoch"])
 
     _run(readings_stream(spark, landing, files_per_batch).writeStream.foreachBatch(emit), checkpoint)
     return spark.read.parquet(table).select(*cols)
@@ -106,29 +114,20 @@ def stream_safety_scores(
 ) -> DataFrame:
     """Vehicle safety scores kept current as readings stream in.
 
-    Each micro-batch is stored under its own partition (replays overwrite it),
-    then every vehicle in the batch is reflagged over all its stored readings
-    (a late reading changes its neighbour's acceleration) and its score row is
-    upserted.
+    Each micro-batch adds its readings to a store split by day and recounts only the vehicle-days it touches and the
+    day after each, whose first acceleration may have changed.  Vehicles in the batch are then scored from their
+    daily counts.  A replayed batch replaces what it wrote before.
     """
-    stored_path, scores_path = f"{root}/readings", f"{root}/scores"
+    scores_path = f"{root}/scores"
 
     def rescore(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        (
-            batch.withColumn("epoch", F.lit(epoch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(stored_path)
-        )
-        stored = s.read.parquet(stored_path).filter(F.col("epoch") <= epoch).drop("epoch")
-        vehicles = clean_typed(batch).select("VehicleID").distinct()
-        history = clean_typed(stored).join(vehicles, "VehicleID", "left_semi")
-        scored = score_safety(safety_summary(safety_daily(flagged_readings(history, READING_ORDER, cfg))), cfg)
-        rows = scored.select("VehicleID", *COUNT_COLUMNS, "Total_Records", "Records", "Safety_Score")
-        rows = rows.withColumn("part", F.abs(F.hash("VehicleID")) % F.lit(64))
-        upsert_partitions(s, scores_path, rows, ["VehicleID"], "part")
+        store = DayStore(s, f"{root}/days", cfg)
+        days = store.add(batch, str(epoch))
+        store.update_safety_daily(days)
+        counts = store.safety_daily().join(days.select("VehicleID").distinct(), "VehicleID", "left_semi")
+        rows = score_safety(safety_summary(counts), cfg).select("VehicleID", *COUNT_COLUMNS, "Total_Records", "Records", "Safety_Score")
+        upsert_partitions(s, scores_path, rows.withColumn("part", F.abs(F.hash("VehicleID")) % F.lit(64)), ["VehicleID"], "part")
 
     _run(readings_stream(spark, landing, files_per_batch).writeStream.foreachBatch(rescore), checkpoint)
     return spark.read.parquet(scores_path).select(

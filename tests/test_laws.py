@@ -1,6 +1,7 @@
 """Laws of the approximate, clustering and incremental jobs, checked against brute force."""
 
 import datetime as dt
+import pathlib
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -80,8 +81,9 @@ def test_incremental_merge_resumes_and_replays(spark, tmp_root):
     first_day = df.filter(F.to_date("received_at") == F.lit("2024-03-04").cast("date"))
     incremental.run_daily_merge(spark, first_day, tmp_root)  # a run stopped after one batch
     resumed = incremental.run_daily_merge(spark, df, tmp_root).toPandas()
-    incremental.merge_daily_batch(spark, f"{tmp_root}/daily_summary", df, first_day)  # a replayed batch
-    replayed = spark.read.parquet(f"{tmp_root}/daily_summary").select(*resumed.columns).toPandas()
+    store = incremental.DayStore(spark, tmp_root)
+    store.update_daily_summary(store.add(first_day, "2024-03-04"))  # a replayed batch
+    replayed = store.daily_summary().toPandas()
     from fleetlens.operators.cleaning import clean_typed
     from fleetlens.operators.rollups import daily_summary
     from fleetlens.plans.compare import frames_equal
@@ -114,9 +116,14 @@ def test_an_arrival_day_that_grows_is_applied_again(spark, tmp_root):
     safety = incremental.run_safety_merge(spark, whole, f"{tmp_root}/safety").toPandas()
     assert frames_equal(daily, daily_summary(clean_typed(whole)).toPandas()) is None
     assert frames_equal(safety, safety_daily(flagged_readings(clean_typed(whole), READING_ORDER)).select(*safety.columns).toPandas()) is None
-    late = whole.filter("reading_id = 6")
-    days = {(r["Date"].day, r["changed"]) for r in incremental.affected_days(whole, late).collect()}
-    assert days == {(4, True), (5, True)}
+    # A late reading recounts its own day and the vehicle's next one, and reads no other day.
+    store = incremental.DayStore(spark, f"{tmp_root}/safety")
+    before = {d.name: {f.name for f in d.iterdir()} for d in pathlib.Path(store.root, "safety_daily").glob("Date=*")}
+    late = store.add(whole.filter("reading_id = 6"), "again")
+    assert {r["timestamp"].day for r in store.readings(late).collect()} == {4}
+    store.update_safety_daily(late)
+    after = {d.name: {f.name for f in d.iterdir()} for d in pathlib.Path(store.root, "safety_daily").glob("Date=*")}
+    assert {d[-2:] for d in after if after[d] != before.get(d)} == {"04", "05"}
 
 
 def test_pipeline_counts_reports_and_reruns(spark, tmp_root):

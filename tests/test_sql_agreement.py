@@ -7,12 +7,15 @@ import pytest
 from fleetlens.plans import (
     batch,
     clusters,
+    fleet,
     imu,
     imu_sql,
     ingest,
     ingest_sql,
     insights,
     insights_sql,
+    monitoring,
+    monitoring_sql,
     safety,
     safety_sql,
     sessions,
@@ -71,6 +74,11 @@ CASES = [
     (imu.accel_agreement, imu_sql.ACCEL_AGREEMENT),
     (batch.fleet_safety_from_readings, safety_sql.LABELLED_SUMMARY),
     (batch.fleet_safety_report, safety_sql.CSV_LABELLED_SUMMARY),
+    (monitoring.published_vs_final_scores, monitoring_sql.PUBLISHED_VS_FINAL_SCORES),
+    (monitoring.engine_rpm_drift, monitoring_sql.ENGINE_RPM_DRIFT),
+    (monitoring.score_reliability, monitoring_sql.SCORE_RELIABILITY),
+    (monitoring.vehicle_day_distance_vs_speed, monitoring_sql.VEHICLE_DAY_DISTANCE_VS_SPEED),
+    (fleet.whole_fleet_safety_report, monitoring_sql.WHOLE_FLEET_SAFETY_REPORT),
     (batch.report_roundtrip, safety_sql.DAILY_SUMMARY),
 ]
 

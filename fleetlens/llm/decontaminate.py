@@ -28,8 +28,8 @@ class _Seeds:
         self.hash = np.concatenate([*grams, np.zeros(0, np.uint64)])
         self.item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
         self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)]).astype(np.int64)
-        order = np.argsort(self.hash, kind="stable")
-        self.hash, self.item, self.place = self.hash[order], self.item[order], self.place[order]
+        self.order = np.argsort(self.hash, kind="stable")
+        self.hash, self.item, self.place = (x[self.order] for x in (self.hash, self.item, self.place))
         self.vocabulary = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]))
         self.maybe_gram = self._filter(self.hash)
         self.maybe_word = self._filter(self.vocabulary)
@@ -93,10 +93,11 @@ def _hits(docs: DataFrame, seeds: _Seeds, n: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text, punctuation=False)
-                seeds.count(words, counts)
                 at, found = seeds.find(ngram_hashes(words, n))
                 if not len(at):
+                    seeds.count(words, counts)
                     continue
+                outside = np.ones(len(words), bool)
                 item, offset = seeds.item[found], at - seeds.place[found]
                 order = np.lexsort((offset, item))
                 item, offset, found = item[order], offset[order], found[order]
@@ -105,8 +106,11 @@ def _hits(docs: DataFrame, seeds: _Seeds, n: int) -> DataFrame:
                 for a, b in zip([0, *cut], [*cut, len(item)]):
                     size = len(seeds.words[item[a]])
                     start = max(0, int(offset[a]) - size // 4 - 2)
-                    passage = words[start : int(offset[b - 1]) + size + size // 4 + 2]
+                    end = int(offset[b - 1]) + size + size // 4 + 2
+                    passage, outside[start:end] = words[start:end], False
                     rows.append((doc_id, item[a], start, np.unique(found[a:b]), passage.tobytes(), None, None))
+                # Copies of an item would make its own words look common.
+                seeds.count(words[outside], counts)
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "item", "start", "seeds", "words", "counted", "times"])
         seen = np.flatnonzero(counts)
@@ -126,8 +130,8 @@ def contaminated(
 
     Word n-grams of ``benchmark`` (item_id, text) are looked up in every whole document.  Those rare enough
     that their words would meet by chance at fewer than ``seed_chance`` of all positions mark a passage, judged
-    by how common each word is in ``docs`` (doc_id, text); copies of an item, however many, do not make
-    its n-grams common.  The passage is aligned with the item, and its score is the alignment's as a
+    by how common each word is in ``docs`` (doc_id, text) outside such passages; so copies of an item, however many, do
+    not make its n-grams common.  The passage is aligned with the item, and its score is the alignment's as a
     share of the item's words.  Case and punctuation do not count.
 
     Items of fewer than ``seed_words`` words, empty and null texts match nothing.  Repeated documents or items
@@ -153,12 +157,9 @@ def _contaminated(docs: DataFrame, items: list, n: int, seed_chance: float, min_
     for row in hits.filter("counted IS NOT NULL").groupBy("counted").agg(F.sum("times").alias("times")).collect():
         counts[row["counted"]] = row["times"]
     share = counts / max(1, counts[-1])
-    rare = np.zeros(len(seeds.hash), bool)
-    for i, words in enumerate(seeds.words):
-        own = np.flatnonzero(seeds.item == i)
-        if len(own):
-            chance = share[np.searchsorted(seeds.vocabulary, words)]
-            rare[own] = np.prod(np.lib.stride_tricks.sliding_window_view(chance, n), axis=1)[seeds.place[own]] < seed_chance
+    chances = [share[np.searchsorted(seeds.vocabulary, words)] for words in seeds.words if len(words) >= n]
+    products = [np.lib.stride_tricks.sliding_window_view(c, n).prod(axis=1) for c in chances]
+    rare = np.concatenate([*products, np.zeros(0)])[seeds.order] < seed_chance
     item_words, item_ids = seeds.words, [r["item_id"] for r in items]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,6 +12,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def label_share(labels: DataFrame, label: str) -> float:
+    """The share of label 1 among labelled documents that aren't held out, kept off 0 and 1; 0.5 without labels."""
+    share = labels.filter(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).agg(F.avg(label)).first()[0]
+    return 0.5 if share is None else min(max(float(share), 0.01), 0.99)
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> pd.DataFrame:
     """At most about ``max_rows`` distinct labelled texts, up to half of each class: columns text and label (0 or 1).
 

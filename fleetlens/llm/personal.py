@@ -55,7 +55,8 @@ def plain_spans(text: str) -> list[Span]:
     """
     found = list(_emails(text)) if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        parts = [part.lstrip("0") for part in m.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")

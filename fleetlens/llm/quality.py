@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.labelled import training_texts
+from fleetlens.llm.labelled import label_share, training_texts
 
 _BITS = 16
 _SIZE = 1 << _BITS
@@ -135,8 +135,7 @@ def score_column(model: Model, text: Column) -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Model:
     """A model of ``labels.quality``, fitted on a sample of at most ``max_rows`` labelled texts."""
-    share = labels.filter(F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
-    return fit(training_texts(docs, labels, "quality", max_rows), prior=float(np.clip(share if share is not None else 0.5, 0.01, 0.99)))
+    return fit(training_texts(docs, labels, "quality", max_rows), prior=label_share(labels, "quality"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, min_score: float = 0.3, max_rows: int = 6_000) -> DataFrame:

@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.labelled import training_texts
+from fleetlens.llm.labelled import label_share, training_texts
 from fleetlens.llm.quality import calibrate
 from fleetlens.llm.words import mix
 
@@ -18,7 +18,7 @@ from fleetlens.llm.words import mix
 _WINDOW, _STEP = 60, 40
 _GAINS = (1, 2, 3, 4, 5, 6)
 _GRAM, _GRAM_BITS = 6, 22
-_ORDINARY_BYTES, _TOXIC_BYTES = 8192, 512
+_ORDINARY_BYTES, _TOXIC_BYTES = 8192, 8192
 _SETTINGS = {
     "window_log": 15,
     "hash_log": 13,
@@ -180,5 +180,4 @@ def score_column(model: Model, text: Column) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Model:
     """A model of ``labels.toxic``, fitted on a sample of at most ``max_rows`` labelled texts."""
-    share = labels.filter(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
-    return fit(training_texts(docs, labels, "toxic", max_rows), prior=float(np.clip(share if share is not None else 0.5, 0.01, 0.99)))
+    return fit(training_texts(docs, labels, "toxic", max_rows), prior=label_share(labels, "toxic"))

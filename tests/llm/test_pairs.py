@@ -207,3 +207,13 @@ def test_many_copies_do_not_end_the_search(spark):
 def test_the_search_goes_as_far_as_recall_needs(spark):
     table = np.random.default_rng(2).normal(size=(3000, 32))
     assert recall(spark, table, list(range(0, 3000, 50)), candidates=500) >= 0.9
+
+
+@pytest.mark.parametrize("others", [0, 400])
+def test_an_item_copied_often_is_found_every_time(spark, others):
+    item = words(30, 50)
+    rows = [(i, f"{words(others // 2, 60 + i)} {item} {words(others // 2, 100 + i)}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, words(30, 51))], "item_id long, text string")
+    found = decontaminate.contaminated(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(30)]

@@ -3,6 +3,8 @@
 import gzip
 import io
 import random
+import re
+import zlib
 
 import pandas as pd
 import pytest
@@ -126,3 +128,42 @@ def test_training_texts_leave_out_the_held_out(spark):
     found = training_texts(docs, labels, "quality", 1000)
     assert set(found["text"]) == kept and found["text"].is_unique
     assert len(training_texts(docs, labels, "quality", 20)) == 20
+
+
+@pytest.mark.parametrize("fitted", [quality.quality_model, toxicity.toxicity_model])
+def test_held_out_labels_change_no_score(spark, tmp_path, fitted):
+    texts = sentences(6, 60) + sentences(7, 60, "zzkrat")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    docs, scores = spark.read.parquet(f"{tmp_path}/docs"), []
+    for held_out_label in (0, 1):
+        rows = [(i, held_out_label if zlib.crc32(str(i).encode()) % 5 == 0 else int(i >= 60)) for i in range(120)]
+        path = f"{tmp_path}/labels-{held_out_label}"
+        spark.createDataFrame([(i, n, n) for i, n in rows], "doc_id long, quality int, toxic int").coalesce(1).write.parquet(path)
+        model = fitted(docs, spark.read.parquet(path))
+        scores.append([model.score(text) for text in texts])
+    assert scores[0] == scores[1]
+
+
+def test_plain_patterns_equal_regular_expressions():
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def right(kind: str, match: str) -> bool:
+        digits = [int(c) for c in match if c.isdigit()]
+        if kind == "ip":
+            return all(len(p.lstrip("0")) < 4 and int(p[-4:]) < 256 for p in match.split("."))
+        if kind == "card":
+            luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(digits[::-1]))
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    draw = random.Random(5)
+    # Made-up parts of addresses and numbers, and a part with more zeros than Python reads as one number.
+    parts = ["1", "22", "255", "0", "4111 1111 1111 1111", "+", "(", ") ", ".", "@", "a", "b-c", " ", "-", "%", "é", "1.2.3."]
+    for text in ["1.2.3." + "0" * 5000 + " x", *("".join(draw.choices(parts, k=draw.randrange(1, 30))) for _ in range(5000))]:
+        want = [(m.start(), m.end(), kind) for kind, p in patterns.items() for m in re.finditer(p, text) if right(kind, m.group())]
+        assert personal.plain_spans(text) == sorted(want, key=lambda s: (s[0], personal.KINDS.index(s[2])))

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, KMH_TO_MPS, SafetyConfig
+from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, EVENTS, KMH_TO_MPS, SafetyConfig
 from fleetlens.functions.flags import is_harsh_accel, is_harsh_brake
 from fleetlens.functions.numeric import clip
 from fleetlens.functions.score import raw_score, safety_score
 from fleetlens.functions.timeparse import epoch_seconds
 from fleetlens.operators.motion import READING_ORDER, flag_events
-from fleetlens.operators.rollups import event_counts
 from fleetlens.operators.scoring import score_records
 from fleetlens.operators.sequence import with_previous
 
@@ -40,9 +39,13 @@ def day_pieces(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFram
     """
     x = with_previous(clean, DAY, READING_ORDER, ["timestamp", "gps_speed"], cfg.sequence_bucket_seconds)
     change = _acceleration(F.col("timestamp"), F.col("gps_speed"), F.col("prev_timestamp"), F.col("prev_gps_speed"))
-    flagged = flag_events(x.withColumn("acceleration", change), cfg).withColumn("_reading", _reading())
-    edges = flagged.groupBy(*DAY).agg(F.min("_reading").alias("first"), F.max("_reading").alias("last"))
-    return event_counts(flagged, *DAY).join(edges, DAY)
+    flagged = flag_events(x.withColumn("acceleration", change), cfg)
+    return flagged.groupBy(*DAY).agg(
+        *[F.sum(e).cast("bigint").alias(c) for e, c in zip(EVENTS, COUNT_COLUMNS)],
+        F.count("*").alias("Records"),
+        F.min(_reading()).alias("first"),
+        F.max(_reading()).alias("last"),
+    )
 
 
 def joined_days(pieces: DataFrame, before: Column, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -103,3 +103,12 @@ def test_streams_are_right_whatever_the_order_of_files(spark, tmp_path):
     want = whole.groupBy("VehicleID").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS], F.sum("Records").alias("Total_Records"))
     got = scores.select(*want.columns).toPandas()
     assert frames_equal(got, want.toPandas()) is None
+
+
+def test_a_csv_with_both_time_columns_keeps_its_rows(spark, tmp_path):
+    from fleetlens.operators.cleaning import clean_readings
+    from fleetlens.sources.tables import read_readings
+
+    (tmp_path / "a.csv").write_text("deviceID,timestamp,timeStamp,gps_speed,rpm\nV1,junk,2024-03-04 00:00:01,50,900\n")
+    [row] = clean_readings(read_readings(spark, str(tmp_path), "csv")).collect()
+    assert row["timestamp"] == DAY + dt.timedelta(seconds=1)

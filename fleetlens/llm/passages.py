@@ -22,7 +22,11 @@ aggregate(starts, cast(array() as array<struct<start:long,end:long>>), (done, s)
      concat(slice(done, 1, size(done) - 1), array(named_struct('start', try_element_at(done, -1).start, 'end', s + {words}L))),
      concat(done, array(named_struct('start', s, 'end', s + {words}L)))))
 """
-_WINDOWS = "value long, text_hash long, anchor long, around long"
+_WINDOWS = "value long, text_hash long, anchor long, around long, part long"
+# Texts looked at for values so common that their windows are dealt over many tasks, and the share that makes them so.
+_SAMPLE_TEXTS = 1000
+_COMMON_SHARE = 0.01
+_PARTS = 256
 # An odd number and its inverse modulo 2^64, for hashes of runs by differences of running sums.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -62,41 +66,67 @@ def run_hashes(shingles: np.ndarray, anchors: np.ndarray, least: int) -> np.ndar
     return mix((sums[last] - sums[first]) * powers[1][first] ^ mix(place))
 
 
-def _window_rows(docs: DataFrame, hashes: int, shingle_words: int, least: int) -> DataFrame:
+def _window_rows(docs: DataFrame, hashes: int, shingle_words: int, least: int, common: np.ndarray) -> DataFrame:
+    """The compact windows of all texts.  ``part`` deals those of the ``common`` values over many tasks; others have part 0."""
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
-            parts = [np.zeros((4, 0), np.int64)]
+            parts = [np.zeros((5, 0), np.int64)]
             for text_hash, text in zip(batch["text_hash"], batch["text"]):
+                if text_hash in seen:
+                    continue
+                seen.add(text_hash)
                 shingles = ngram_hashes(word_hashes(text), shingle_words)
                 if len(shingles) < least:
                     continue
                 found = [w[:2] for seed in _SEEDS[:hashes] for w in compact_windows(mix(shingles ^ seed), least)]
-                value, anchor = np.array([w[0] for w in found], np.uint64), np.array([w[1] for w in found], np.int64)
-                around = run_hashes(shingles, anchor, least)
-                parts.append(np.stack([value.view(np.int64), np.full(len(found), text_hash), anchor, around.view(np.int64)]))
-            yield pd.DataFrame(dict(zip(("value", "text_hash", "anchor", "around"), np.concatenate(parts, axis=1))))
+                value, anchor = np.array([w[0] for w in found], np.uint64).view(np.int64), np.array([w[1] for w in found], np.int64)
+                around = run_hashes(shingles, anchor, least).view(np.int64)
+                part = np.where(np.isin(value, common), 1 + text_hash % _PARTS, 0)
+                parts.append(np.stack([value, np.full(len(found), text_hash), anchor, around, part]))
+            yield pd.DataFrame(dict(zip(("value", "text_hash", "anchor", "around", "part"), np.concatenate(parts, axis=1))))
 
     return docs.select("text_hash", "text").mapInPandas(windows, _WINDOWS)
 
 
+def _common_values(docs: DataFrame, rows: int, hashes: int, shingle_words: int, least: int) -> np.ndarray:
+    """Min-hash values that many texts of a sample share.  They only decide how the work is dealt, never the result."""
+    every = max(1, rows // _SAMPLE_TEXTS)
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    texts = _window_rows(sample, hashes, shingle_words, least, np.zeros(0, np.int64)).groupBy("value").agg(
+        F.count_distinct("text_hash").alias("texts")
+    )
+    common = texts.filter(F.col("texts") >= max(2, int(_COMMON_SHARE * min(rows, _SAMPLE_TEXTS)))).select("value")
+    return common.toPandas()["value"].to_numpy(np.int64)
+
+
+def _shared_windows(docs: DataFrame, rows: int, hashes: int, shingle_words: int, least: int) -> DataFrame:
+    """The windows whose value stands in two texts or more: most stand in one only and go before anything is stored."""
+    common = _common_values(docs, rows, hashes, shingle_words, least)
+    dealt = _window_rows(docs, hashes, shingle_words, least, common).repartition("value", "part")
+    same = Window.partitionBy("value", "part")
+    met = dealt.select("*", F.min("text_hash").over(same).alias("low"), F.max("text_hash").over(same).alias("high"))
+    return met.filter("part > 0 OR low < high").select("value", "part", "text_hash", "anchor", "around").distinct().drop("part")
+
+
 def _slices(docs: DataFrame, wanted: DataFrame, shingle_words: int, least: int) -> DataFrame:
-    """The shingles around each wanted (doc_id, text_hash, anchor): text_hash, anchor, first, shingles."""
+    """The shingles around each wanted (first_id, text_hash, value, around, anchor), and the anchor's place in them."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text_hash, text, anchors in zip(batch["text_hash"], batch["text"], batch["anchors"]):
+            for text, windows in zip(batch["text"], batch["windows"]):
                 shingles = ngram_hashes(word_hashes(text), shingle_words).astype(np.uint32)
-                for anchor in anchors:
+                for value, around, anchor in windows:
                     first = max(0, anchor - least + 1)
-                    rows.append((text_hash, anchor, first, shingles[first : anchor + least].tobytes()))
-            yield pd.DataFrame(rows, columns=["text_hash", "anchor", "first", "shingles"])
+                    rows.append((value, around, anchor - first, shingles[first : anchor + least].tobytes()))
+            yield pd.DataFrame(rows, columns=["value", "around", "lead", "shingles"])
 
-    anchors = wanted.groupBy("first_id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
-    same = docs["doc_id"].eqNullSafe(anchors["first_id"]) & (docs["text_hash"] == anchors["text_hash"])
-    found = docs.join(anchors, same).select(docs["text_hash"], "text", "anchors")
-    found = found.mapInPandas(cut, "text_hash long, anchor long, first long, shingles binary")
-    return found.dropDuplicates(["text_hash", "anchor"])
+    windows = wanted.groupBy("first_id", "text_hash").agg(F.collect_list(F.array("value", "around", "anchor")).alias("windows"))
+    same = docs["doc_id"].eqNullSafe(windows["first_id"]) & (docs["text_hash"] == windows["text_hash"])
+    found = docs.join(windows, same).select("text", "windows")
+    return found.mapInPandas(cut, "value long, around long, lead long, shingles binary")
 
 
 def best_overlap(a: np.ndarray, at_a: int, b: np.ndarray, at_b: int, least: int) -> tuple[float, int, int]:
@@ -245,25 +275,26 @@ def repeated_passages(
     ids = stored(hashed.select("doc_id", "text_hash", word_count(F.col("text")).alias("words")), "text-ids")
     texts = ids.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("words").alias("words"), F.count("*").alias("copies"))
     texts = stored(texts.filter(F.col("words") >= passage_words), "texts")
-    windows = stored(_window_rows(hashed, hashes, shingle_words, least).dropDuplicates(["value", "text_hash", "anchor"]), "windows")
+    windows = stored(_shared_windows(hashed, ids.count(), hashes, shingle_words, least), "windows")
     sample = F.min(F.struct("text_hash", "anchor")).alias("sample")
     runs = windows.groupBy("value", "around").agg(sample, F.max("text_hash").alias("last"))
     met = runs.groupBy("value").agg(F.count("*").alias("runs"), F.min("sample.text_hash").alias("low"), F.max("last").alias("high"))
     runs = runs.join(met.filter("low < high").select("value", "runs"), "value")
     runs = stored(runs.select("value", "around", "sample.text_hash", "sample.anchor", (F.col("sample.text_hash") < F.col("last")).alias("shared"), "runs"), "runs")
     differing = runs.filter("runs > 1").select("value", "around", "text_hash", "anchor")
-    slices = _slices(hashed, differing.select("text_hash", "anchor").distinct().join(texts, "text_hash"), shingle_words, least)
+    compared = _slices(hashed, differing.join(texts.select("text_hash", "first_id"), "text_hash"), shingle_words, least)
 
     def families(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for group in _groups(batches, "value"):
+            # A repeated row of a document repeats its slices.
+            group = group.drop_duplicates("around")
             around = group["around"].to_numpy()
             parts = [np.frombuffer(x, np.uint32) for x in group["shingles"]]
             for i, root, start in alike_slices(parts, group["lead"].tolist(), least, min_similarity):
                 rows.append((group["value"].iat[0], around[i], around[root], start))
         yield pd.DataFrame(rows, columns=["value", "around", "family", "start"], dtype=np.int64)
 
-    compared = differing.join(slices, ["text_hash", "anchor"]).select("value", "around", (F.col("anchor") - F.col("first")).alias("lead"), "shingles")
     alike = compared.repartition("value").sortWithinPartitions("value", "around").mapInPandas(
         families, "value long, around long, family long, start long"
     )

@@ -101,6 +101,39 @@ def test_links_count_all_texts_that_share_a_passage(spark):
     assert found == {**{i: 6 for i in range(6)}, 6: 7, 7: 1, 8: 6}
 
 
+def test_passages_link_what_all_pairs_of_runs_link(spark):
+    # Made-up texts: passages of 60 words with none to two of them changed, between words of their own.
+    draw, rows = random.Random(5), []
+    for i in range(30):
+        passage = words(60, i % 10).split()
+        for place in draw.sample(range(60), i // 10):
+            passage[place] = f"w{i}x{place}"
+        rows.append((i, f"{words(12, 100 + i)} {' '.join(passage)} {words(12, 200 + i)}", "x"))
+    runs = []
+    for _, text, _ in rows:
+        w = text.split()
+        shingles = [tuple(w[j : j + 5]) for j in range(len(w) - 4)]
+        runs.append([set(shingles[j : j + 46]) for j in range(len(shingles) - 45)])
+    linked = {
+        (i, j)
+        for i in range(30)
+        for j in range(i + 10, 30, 10)
+        if any(len(a & b) >= 0.8 * len(a | b) for a in runs[i] for b in runs[j])
+    }
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(linked) >= 10 and set(found) <= {i for pair in linked for i in pair}
+    assert sum(i in found and j in found and found[i]["class_id"] == found[j]["class_id"] for i, j in linked) >= 0.9 * len(linked)
+
+
+def test_common_passages_are_dealt_over_tasks_without_loss(spark, monkeypatch):
+    rows = [(i, f"{words(60, 10 + i)} {words(60, 1)} {words(60, 90 + i)}", "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    dealt = {r["doc_id"]: (r["class_id"], r["links"], r["passages"]) for r in passages.repeated_passages(docs).collect()}
+    monkeypatch.setattr(passages, "_COMMON_SHARE", 2.0)
+    assert dealt == {r["doc_id"]: (r["class_id"], r["links"], r["passages"]) for r in passages.repeated_passages(docs).collect()}
+    assert {v[:2] for v in dealt.values()} == {(0, 39)}
+
+
 def test_compact_windows_cover_each_run_once():
     values = np.random.default_rng(0).integers(0, 1 << 40, 60).astype(np.uint64)
     windows = passages.compact_windows(values, 10)

@@ -39,19 +39,39 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int,
     """(value, anchor, start, end) of the compact windows of one min-hash over a sequence.
 
     Every run of at least ``least`` values inside [start, end) that holds the anchor has the anchor's value as its
-    minimum.  The windows are the nodes of the sequence's Cartesian tree, the smallest value at the root.
-    Equal minima share one node, so repetitive texts do not add windows.
+    minimum.  The windows are the nodes of the sequence's Cartesian tree that span ``least`` values or more.
+    Equal minima less than ``least`` apart share one node, so repetitive texts do not add windows.
     """
-    found, open_ranges = [], [(0, len(values))]
-    while open_ranges:
-        start, end = open_ranges.pop()
-        if end - start < least:
-            continue
-        part = values[start:end]
-        low = part.min()
-        places = np.flatnonzero(part == low) + start
-        found.append((int(low), int(places[0]), start, end))
-        open_ranges += zip([start, *(places + 1).tolist()], [*places.tolist(), end])
+    if len(values) < least:
+        return []
+    order = np.argsort(values, kind="stable")
+    lowest = np.empty(len(values), np.int64)
+    lowest[order] = np.arange(len(values))
+    # The lowest rank in each run of ``least`` values, from runs of doubling width.  These are the minima of wide nodes.
+    width = 1
+    while width < least:
+        step = min(width, least - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    places = order[lowest[np.append(True, lowest[1:] != lowest[:-1])]]
+    # Each minimum with the first and the last place in a row that holds it.
+    nodes: list[list[int]] = []
+    for value, place in zip(values[places].tolist(), places.tolist()):
+        if nodes and nodes[-1][0] == value:
+            nodes[-1][2] = place
+        else:
+            nodes.append([value, place, place])
+    # The tree is built from left to right: a smaller value ends the nodes before it that are still open.
+    found, open_nodes = [], []
+    for value, first, last in [*nodes, [-1, len(values), 0]]:
+        while open_nodes and open_nodes[-1][0] > value:
+            low, anchor, _, start = open_nodes.pop()
+            found.append((low, anchor, start, first))
+        start = 0
+        if open_nodes:
+            before = open_nodes[-1]
+            start = before[3] if before[0] == value else before[2] + 1
+        open_nodes.append((value, first, last, start))
     return found
 
 
@@ -72,7 +92,7 @@ def _window_rows(docs: DataFrame, hashes: int, shingle_words: int, least: int, c
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            parts = [np.zeros((5, 0), np.int64)]
+            parts = [np.zeros((4, 0), np.int64)]
             for text_hash, text in zip(batch["text_hash"], batch["text"]):
                 if text_hash in seen:
                     continue
@@ -83,9 +103,9 @@ def _window_rows(docs: DataFrame, hashes: int, shingle_words: int, least: int, c
                 found = [w[:2] for seed in _SEEDS[:hashes] for w in compact_windows(mix(shingles ^ seed), least)]
                 value, anchor = np.array([w[0] for w in found], np.uint64).view(np.int64), np.array([w[1] for w in found], np.int64)
                 around = run_hashes(shingles, anchor, least).view(np.int64)
-                part = np.where(np.isin(value, common), 1 + text_hash % _PARTS, 0)
-                parts.append(np.stack([value, np.full(len(found), text_hash), anchor, around, part]))
-            yield pd.DataFrame(dict(zip(("value", "text_hash", "anchor", "around", "part"), np.concatenate(parts, axis=1))))
+                parts.append(np.stack([value, np.full(len(found), text_hash), anchor, around]))
+            rows = pd.DataFrame(dict(zip(("value", "text_hash", "anchor", "around"), np.concatenate(parts, axis=1))))
+            yield rows.assign(part=np.where(np.isin(rows["value"], common), 1 + rows["text_hash"] % _PARTS, 0))
 
     return docs.select("text_hash", "text").mapInPandas(windows, _WINDOWS)
 
@@ -166,6 +186,9 @@ def alike_slices(
     The anchor stands at ``leads`` in each slice.  A family holds all slices that verified overlaps connect.
     """
     found: list[tuple[int, int, int]] = []
+    if len(slices) == 2:
+        score, start, other = best_overlap(slices[0], leads[0], slices[1], leads[1], least)
+        return [(0, 0, start - leads[0]), (1, 0, other - leads[1])] if score >= min_similarity else found
     # Two runs this similar differ in so many shingles at most, so they agree in one of any ``lost + 1`` places.
     lost = least - int(np.ceil(2 * least * min_similarity / (1 + min_similarity) - 1e-9))
     step = least // 2 // (lost + 1)
@@ -227,21 +250,26 @@ def count_partners(texts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, n
     return names, total - 1
 
 
-def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """The rows of each key, from batches sorted by it."""
-    held: list[pd.DataFrame] = []
+def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each key's rows, from batches sorted by it."""
+    held: list[dict[str, np.ndarray]] = []
+
+    def whole() -> dict[str, np.ndarray]:
+        return {name: np.concatenate([part[name] for part in held]) for name in held[0]} if len(held) > 1 else held[0]
+
     for batch in batches:
         if not len(batch):
             continue
-        edges = [0, *(np.flatnonzero(np.diff(batch[key].to_numpy())) + 1).tolist(), len(batch)]
+        columns = {name: batch[name].to_numpy() for name in batch}
+        edges = [0, *(np.flatnonzero(np.diff(columns[key])) + 1).tolist(), len(batch)]
         for start, end in zip(edges, edges[1:]):
-            part = batch.iloc[start:end]
-            if held and held[0][key].iat[0] != part[key].iat[0]:
-                yield pd.concat(held) if len(held) > 1 else held[0]
+            part = {name: column[start:end] for name, column in columns.items()}
+            if held and held[0][key][0] != part[key][0]:
+                yield whole()
                 held = []
             held.append(part)
     if held:
-        yield pd.concat(held)
+        yield whole()
 
 
 def _tied(links: DataFrame) -> DataFrame:
@@ -288,11 +316,11 @@ def repeated_passages(
         rows = []
         for group in _groups(batches, "value"):
             # A repeated row of a document repeats its slices.
-            group = group.drop_duplicates("around")
-            around = group["around"].to_numpy()
-            parts = [np.frombuffer(x, np.uint32) for x in group["shingles"]]
-            for i, root, start in alike_slices(parts, group["lead"].tolist(), least, min_similarity):
-                rows.append((group["value"].iat[0], around[i], around[root], start))
+            first = np.append(True, group["around"][1:] != group["around"][:-1])
+            around = group["around"][first]
+            parts = [np.frombuffer(x, np.uint32) for x in group["shingles"][first]]
+            for i, root, start in alike_slices(parts, group["lead"][first].tolist(), least, min_similarity):
+                rows.append((group["value"][0], around[i], around[root], start))
         yield pd.DataFrame(rows, columns=["value", "around", "family", "start"], dtype=np.int64)
 
     alike = compared.repartition("value").sortWithinPartitions("value", "around").mapInPandas(
@@ -318,7 +346,7 @@ def repeated_passages(
 
     def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, "component"):
-            names, count = count_partners(group["a"].to_numpy(), group["set"].to_numpy())
+            names, count = count_partners(group["a"], group["set"])
             yield pd.DataFrame({"text_hash": names, "links": count})
 
     grouped = held.select("a", "set").distinct().join(classes, F.col("a") == F.col("node")).select("component", "a", "set")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.schemas import REPORT_DDL, REPORT_ORDER, schema_of
+from fleetlens.sources.versions import current_version, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -33,21 +34,17 @@ def order_report(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_report(df: DataFrame, root: str, name: str, format: str = "csv") -> str:
-    """Replace report ``name`` under ``root`` (overwrite, never append).
+    """Replace report ``name`` under ``root`` (overwrite, never append); returns the folder written.
 
     Columns are put in the report's declared order and rows sorted as the
     report specifies.  An empty frame still writes its header or schema.
+    Readers see the earlier report until this one is stored whole.
     """
     schema = schema_of(REPORT_DDL[name])
     out = df.select(*[df[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
     out = order_report(out, name)
-    path = report_path(root, name)
-    writer = out.write.mode("overwrite")
-    if format == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    else:
-        writer.format(format).save(path)
-    return path
+    writer = out.write.format(format).options(**(CSV_OPTIONS if format == "csv" else {}))
+    return replace_table(df.sparkSession, writer, report_path(root, name))
 
 
 def read_report(spark: SparkSession, root: str, name: str, format: str = "csv", check: bool = True) -> DataFrame:
@@ -55,10 +52,12 @@ def read_report(spark: SparkSession, root: str, name: str, format: str = "csv",
 
     A missing or unreadable report gives an empty table with the same schema
     and a warning, not an error.  ``check=False`` is for reports this run has
-    just written: no row is read ahead, and any fault is raised.
+    just written: no row is read ahead, and any fault is raised.  Files that
+    another program put straight into the report's folder are read as well.
     """
     schema = schema_of(REPORT_DDL[name])
     path = report_path(root, name)
+    path = current_version(spark, path) or path
 
     def load() -> DataFrame:
         reader = spark.read.schema(schema)

@@ -3,7 +3,8 @@
 A store is any Spark data source plus options, e.g. the MongoDB Spark
 connector (``format="mongodb"`` with connection and database options; each
 table is a collection).  Folder-based formats such as JSON or Parquet store
-each table under ``root/<name>``.
+each table under ``root/<name>``, where readers see the old snapshot until the
+new one is whole.  With a connector, that depends on how it overwrites.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schemas import REPORT_DDL, schema_of
 from fleetlens.sources.reports import read_report
+from fleetlens.sources.versions import current_version, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -30,22 +32,23 @@ class DocumentStore:
     root: str | None = None
     collection_option: str = "collection"
 
-    def _target(self, name: str) -> tuple[dict[str, str], str | None]:
-        if self.root is not None:
-            return dict(self.options), f"{self.root.rstrip('/')}/{name}"
-        return {**self.options, self.collection_option: name}, None
-
     def write(self, df: DataFrame, name: str) -> None:
-        opts, path = self._target(name)
-        w = df.write.format(self.format).mode("overwrite").options(**opts)
-        w.save(path) if path else w.save()
+        writer = df.write.format(self.format).options(**self.options)
+        if self.root is None:
+            writer.mode("overwrite").option(self.collection_option, name).save()
+        else:
+            replace_table(df.sparkSession, writer, self._folder(name))
 
     def read(self, spark: SparkSession, name: str, schema=None) -> DataFrame:
-        opts, path = self._target(name)
-        r = spark.read.format(self.format).options(**opts)
+        reader = spark.read.format(self.format).options(**self.options)
         if schema is not None:
-            r = r.schema(schema)
-        return r.load(path) if path else r.load()
+            reader = reader.schema(schema)
+        if self.root is None:
+            return reader.option(self.collection_option, name).load()
+        return reader.load(current_version(spark, self._folder(name)) or self._folder(name))
+
+    def _folder(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
 
 def publish_snapshot(tables: dict[str, DataFrame], store: DocumentStore) -> dict[str, str]:

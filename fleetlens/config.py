@@ -51,6 +51,8 @@ class SafetyConfig:
     # independently sorted pieces (see operators.sequence).  Bounds the rows
     # one task sorts for a hot vehicle to (its rows per bucket).
     sequence_bucket_seconds: int = 900
+    # Buckets with more rows are cut further in jobs that measure the table first.
+    sequence_piece_rows: int = 5_000_000
 
     # Trips end after a gap longer than this.
     trip_gap_seconds: int = 600

@@ -10,6 +10,9 @@ occupied (vehicle, bucket), so the only per-vehicle window runs over bucket
 summaries, not readings.  The result is exactly that of the unbucketed window:
 the ordering starts with the time column, so buckets are contiguous ranges of
 the order.
+
+``cut_crowded`` measures the table first and cuts buckets that hold too many
+rows at quantiles of their times.  The helpers then use its pieces.
 """
 
 from __future__ import annotations
@@ -30,6 +33,45 @@ def time_bucket(time_col: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(float(bucket_seconds) * 1_000_000.0))
 
 
+def cut_crowded(
+    df: DataFrame, key: Sequence[str], most_rows: int, bucket_seconds: int, time_col: str = "timestamp"
+) -> DataFrame:
+    """``df`` with pieces of at most ``most_rows`` rows for the helpers below; rows of one timestamp stay together.
+
+    Each measuring step looks only at what the step before found crowded: keys first, then their time buckets, then
+    the quantiles of those.  Where no bucket is crowded, ``df`` comes back as it is and whole buckets serve.  There
+    are under four cuts for every ``most_rows`` rows of the table, which bounds the table of cuts that is broadcast.
+    """
+    key = list(key)
+    spots = df.select(*key, time_bucket(time_col, bucket_seconds).alias(BUCKET), F.unix_micros(time_col).alias("_at"))
+
+    def crowded(rows: DataFrame, *by: str) -> DataFrame:
+        return stored(rows.groupBy(*by).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > most_rows), "crowded")
+
+    keys = crowded(spots, *key)
+    if keys.isEmpty():
+        return df
+    spots = spots.join(F.broadcast(keys.select(*key)), key, "left_semi")
+    # A bucket of level n holds up to 2**n times the rows allowed and is cut into twice as many pieces.
+    buckets = crowded(spots, *key, BUCKET).withColumn("_level", F.ceil(F.log2(F.col("_rows") / most_rows)))
+    levels = [r["_level"] for r in buckets.select("_level").distinct().collect()]
+    if not levels:
+        return df
+    quantiles = [
+        F.percentile_approx(F.when(F.col("_level") == n, F.col("_at")), [i / 2 ** (n + 1) for i in range(1, 2 ** (n + 1))], 100 * 2**n)
+        for n in levels
+    ]
+    found = spots.join(F.broadcast(buckets.drop("_rows")), [*key, BUCKET]).groupBy(*key, BUCKET)
+    cuts = stored(found.agg(F.array_distinct(F.coalesce(*quantiles)).alias("_cuts")), "cuts")
+    placed = df.withColumn(BUCKET, time_bucket(time_col, bucket_seconds)).join(F.broadcast(cuts), [*key, BUCKET], "left")
+    earlier = F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<bigint>")), lambda cut: cut < F.unix_micros(time_col)))
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], F.struct(F.col(BUCKET).alias("bucket"), earlier.alias("piece")).alias(BUCKET))
+
+
+def _in_pieces(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
+    return df if BUCKET in df.columns else df.withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
+
+
 def _tiebreak(df: DataFrame, used: list[str]) -> list[str]:
     """Columns of atomic type not already in the ordering, to break remaining ties."""
     return [
@@ -64,7 +106,7 @@ def with_previous(
     key, order, carry = list(key), list(order), list(carry)
     if order[0] != time_col:
         raise ValueError("the ordering must start with the bucketing time column")
-    t = df.withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
+    t = _in_pieces(df, time_col, bucket_seconds)
     # The window runs once per branch; ordering on every other column as well
     # makes both runs place rows the same way (only identical rows stay tied).
     w = Window.partitionBy(*key, BUCKET).orderBy(*order, *_tiebreak(df, [*key, *order]))
@@ -106,7 +148,7 @@ def with_running_sum(
     key, order = list(key), list(order)
     if order[0] != time_col:
         raise ValueError("the ordering must start with the bucketing time column")
-    t = df.withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
+    t = _in_pieces(df, time_col, bucket_seconds)
     # Among rows tied on the whole order (copies), the one that counts comes
     # first: a copy's start mark is set only on the copy placed first.
     w = (

@@ -16,7 +16,7 @@ from fleetlens.functions.flags import flag_columns
 from fleetlens.functions.score import nonzero_records, safety_score
 from fleetlens.functions.timeparse import epoch_seconds, seconds_between
 from fleetlens.operators.motion import READING_ORDER
-from fleetlens.operators.sequence import materialize, with_previous, with_running_sum
+from fleetlens.operators.sequence import BUCKET, materialize, with_previous, with_running_sum
 
 
 def event_episodes(flagged: DataFrame, order: Sequence[str] = READING_ORDER, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -33,6 +33,7 @@ def event_episodes(flagged: DataFrame, order: Sequence[str] = READING_ORDER, cfg
     long = x.select(
         "VehicleID",
         *full_order,
+        *[c for c in x.columns if c == BUCKET],
         F.inline(
             F.array(
                 *[

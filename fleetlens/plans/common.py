@@ -9,6 +9,7 @@ from fleetlens.operators.cleaning import clean_typed
 from fleetlens.operators.motion import READING_ORDER, flagged_readings
 from fleetlens.operators.rollups import safety_daily, safety_summary
 from fleetlens.operators.scoring import score_safety
+from fleetlens.operators.sequence import cut_crowded
 from fleetlens.sources.storage import table_path
 from fleetlens.sources.tables import read_readings
 
@@ -30,6 +31,11 @@ def clean(spark: SparkSession, sf_dir: str, name: str = "readings") -> DataFrame
     return clean_typed(load(spark, sf_dir, name))
 
 
+def clean_in_pieces(spark: SparkSession, sf_dir: str, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Clean readings, measured and cut for jobs that go through each vehicle's history several times."""
+    return cut_crowded(clean(spark, sf_dir), ["VehicleID"], cfg.sequence_piece_rows, cfg.sequence_bucket_seconds)
+
+
 def flagged(spark: SparkSession, sf_dir: str, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean readings with derived acceleration and the five flags."""
     return flagged_readings(clean(spark, sf_dir), READING_ORDER, cfg)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, EVENTS, SafetyConfig
 from fleetlens.operators import cleaning, clustering, insights, rollups, scoring
 from fleetlens.operators.motion import READING_ORDER, flagged_readings
-from fleetlens.operators.sequence import materialize
+from fleetlens.operators.sequence import BUCKET, cut_crowded, materialize
 from fleetlens.sources.reports import read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,9 @@ def run_pipeline(
     else:
         keep = cleaning.with_date(cleaning.typed_readings(readings).filter(cleaning.keep_condition()))
 
-    flagged = materialize(flagged_readings(keep, order, cfg))
+    if "acceleration" not in keep.columns:
+        keep = cut_crowded(keep, ["VehicleID"], cfg.sequence_piece_rows, cfg.sequence_bucket_seconds)
+    flagged = materialize(flagged_readings(keep, order, cfg).drop(BUCKET))
     # Row counts of the stored source and of the written flagged table need no extra filtered pass.
     counts = {"loaded": readings.count(), "kept": flagged.count()}
     log.info("pipeline: %d rows loaded, %d rows kept", counts["loaded"], counts["kept"])

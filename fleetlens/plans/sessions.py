@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import COUNT_COLUMNS
 from fleetlens.operators import sessions
-from fleetlens.plans.common import clean, flagged
+from fleetlens.operators.motion import flagged_readings
+from fleetlens.plans.common import clean, clean_in_pieces
 
 
 def event_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of consecutive readings with the same unsafe flag, numbered per vehicle and event."""
-    return sessions.event_episodes(flagged(spark, sf_dir)).select(
+    return sessions.event_episodes(flagged_readings(clean_in_pieces(spark, sf_dir))).select(
         "VehicleID", "Event", "episode_no", "start_ts", "end_ts", "readings", "max_speed"
     )
 
 
 def trip_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips split at gaps longer than ten minutes."""
-    return sessions.trip_sessions(clean(spark, sf_dir)).select(
+    return sessions.trip_sessions(clean_in_pieces(spark, sf_dir)).select(
         "VehicleID", "trip_start", "trip_end", "readings", "avg_speed", "max_speed"
     )
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs and of the four report tables."""
+"""Declared schemas of the inputs and of the report tables."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ SAFETY_SUMMARY_DDL = (
     "Risk_Cluster INT, Risk_Label STRING"
 )
 DRIVING_CLUSTERS_DDL = "gps_speed DOUBLE, rpm DOUBLE, Cluster INT"
+WEEKLY_RISK_DDL = (
+    "VehicleID STRING, week_start DATE, Safety_Score DOUBLE, Risk_Label STRING, Previous_Score DOUBLE, "
+    "Previous_Label STRING, Change STRING"
+)
+WEEKLY_RISK_MOVES_DDL = "week_start DATE, Previous_Label STRING, Risk_Label STRING, vehicles BIGINT"
 CLEAN_CSV_DDL = (
     "file_name STRING, line_no BIGINT, VehicleID STRING, timestamp TIMESTAMP, Date DATE, gps_speed DOUBLE, rpm DOUBLE"
 )
@@ -34,6 +39,8 @@ REPORT_DDL = {
     "safety_daily": SAFETY_DAILY_DDL,
     "safety_summary": SAFETY_SUMMARY_DDL,
     "driving_clusters": DRIVING_CLUSTERS_DDL,
+    "weekly_risk": WEEKLY_RISK_DDL,
+    "weekly_risk_moves": WEEKLY_RISK_MOVES_DDL,
 }
 
 # Sort order of each report when it is written.
@@ -42,6 +49,8 @@ REPORT_ORDER = {
     "safety_daily": ("VehicleID", "Date"),
     "safety_summary": ("VehicleID",),
     "driving_clusters": (),
+    "weekly_risk": ("VehicleID", "week_start"),
+    "weekly_risk_moves": ("week_start", "Previous_Label", "Risk_Label"),
 }
 
 

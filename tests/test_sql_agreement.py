@@ -16,6 +16,8 @@ from fleetlens.plans import (
     insights_sql,
     monitoring,
     monitoring_sql,
+    review,
+    review_sql,
     safety,
     safety_sql,
     sessions,
@@ -79,6 +81,10 @@ CASES = [
     (monitoring.score_reliability, monitoring_sql.SCORE_RELIABILITY),
     (monitoring.vehicle_day_distance_vs_speed, monitoring_sql.VEHICLE_DAY_DISTANCE_VS_SPEED),
     (fleet.whole_fleet_safety_report, monitoring_sql.WHOLE_FLEET_SAFETY_REPORT),
+    (review.weekly_risk_changes, review_sql.WEEKLY_RISK_CHANGES),
+    (review.unsafe_driving_exposure, review_sql.UNSAFE_DRIVING_EXPOSURE),
+    (review.peer_safety_comparison, review_sql.PEER_SAFETY_COMPARISON),
+    (review.fleet_peak_usage, review_sql.FLEET_PEAK_USAGE),
     (batch.report_roundtrip, safety_sql.DAILY_SUMMARY),
 ]
 

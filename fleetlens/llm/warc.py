@@ -100,15 +100,17 @@ def split_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
 
 
 def _inflated(stream) -> Iterator[bytes]:
-    """The contents of a gzip file, whatever number of members it has."""
-    unzip = zlib.decompressobj(_GZIP)
+    """The contents of a gzip file, whatever number of members it has; an error if the last one is cut off."""
+    unzip, inside = zlib.decompressobj(_GZIP), False
     while data := stream.read(_CHUNK):
         while data:
             # Output is bounded too, so a highly compressed archive does not fill memory.
             yield unzip.decompress(data, _CHUNK)
-            data = unzip.unconsumed_tail
+            data, inside = unzip.unconsumed_tail, not unzip.eof
             if unzip.eof:
                 data, unzip = unzip.unused_data, zlib.decompressobj(_GZIP)
+    if inside:
+        raise ValueError("the archive's gzip stream ends early")
 
 
 def revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:

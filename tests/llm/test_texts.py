@@ -38,6 +38,21 @@ def test_a_cut_archive_is_an_error():
         list(warc.split_records([record[:-9]]))
 
 
+def test_a_gzip_stream_cut_between_two_records_is_an_error(spark, tmp_path):
+    record = warc.record_bytes(1, "u", b"payload")
+    stream = zlib.compressobj(wbits=31)
+    first = stream.compress(record) + stream.flush(zlib.Z_FULL_FLUSH)
+    whole = first + stream.compress(record) + stream.flush()
+    for name, data, count in (("whole", whole + gzip.compress(record), 3), ("cut", first, None)):
+        (tmp_path / name).write_bytes(data)
+        index = warc.normalise(spark.createDataFrame([(str(tmp_path / name),)], "archive string"), f"{tmp_path}/{name}-records")
+        if count:
+            assert index.count() == count
+        else:
+            with pytest.raises(Exception, match="ends early"):
+                index.collect()
+
+
 def test_escaping_is_reversible():
     draw = random.Random(0)
     # Made-up texts of control strings and their parts.

@@ -9,8 +9,8 @@ from fleetlens.operators.cleaning import clean_typed
 from fleetlens.operators.motion import flagged_readings
 from fleetlens.operators.sequence import BUCKET, cut_crowded
 from fleetlens.operators.sessions import event_episodes, trip_sessions
-from fleetlens.plans.compare import frames_equal
 from fleetlens.schemas import READINGS_DDL
+from tests.compare import frames_equal
 
 START = dt.datetime(2024, 3, 4)
 

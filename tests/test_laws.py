@@ -86,7 +86,7 @@ def test_incremental_merge_resumes_and_replays(spark, tmp_root):
     replayed = store.daily_summary().toPandas()
     from fleetlens.operators.cleaning import clean_typed
     from fleetlens.operators.rollups import daily_summary
-    from fleetlens.plans.compare import frames_equal
+    from tests.compare import frames_equal
 
     want = daily_summary(clean_typed(df)).toPandas()
     assert frames_equal(resumed, want) is None
@@ -101,7 +101,7 @@ def test_an_arrival_day_that_grows_is_applied_again(spark, tmp_root):
     from fleetlens.operators.cleaning import clean_typed
     from fleetlens.operators.motion import READING_ORDER, flagged_readings
     from fleetlens.operators.rollups import daily_summary, safety_daily
-    from fleetlens.plans.compare import frames_equal
+    from tests.compare import frames_equal
 
     t = dt.datetime
     # Made-up readings for the test: three active days that arrive out of order on two days.

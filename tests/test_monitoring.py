@@ -14,10 +14,10 @@ from fleetlens.operators.drift import engine_rpm_drift
 from fleetlens.operators.motion import flagged_readings
 from fleetlens.operators.rollups import safety_daily
 from fleetlens.plans import fleet
-from fleetlens.plans.compare import frames_equal
 from fleetlens.schemas import IMU_DDL, RAW_FEED_DDL, READINGS_DDL
 from fleetlens.sources.reports import read_report
 from fleetlens.streaming import jobs
+from tests.compare import frames_equal
 
 DAY = dt.datetime(2024, 3, 4)
 

@@ -23,7 +23,7 @@ from fleetlens.plans import (
     sessions,
     sessions_sql,
 )
-from fleetlens.plans.compare import frames_equal
+from tests.compare import frames_equal
 from tests.conftest import duck_for
 
 CASES = [

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -76,9 +76,10 @@ def close_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
-    variants = _variants(prints, max_distance)
-    sizes = variants.groupBy("hole", "rest").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = stored(variants.join(sizes, ["hole", "rest"]), "variants")
+    # Each fingerprint has 64 variants, and may have 65 values around it below.  Spark plans joins by the size of the
+    # table before such a step and would send all of them to the driver for a broadcast, so windows count them.
+    alike = F.count("*").over(Window.partitionBy("hole", "rest"))
+    shared = stored(_variants(prints, max_distance).withColumn("size", alike).filter("size > 1"), "variants")
     few = shared.filter(F.col("size") <= _PAIRED)
     pairs = (
         few.select("hole", "rest", F.col("fingerprint").alias("a"))
@@ -91,8 +92,8 @@ def close_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     around = many.select("fingerprint", F.explode(flips).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle")
     )
-    centres = around.groupBy("middle").agg(F.min("fingerprint").alias("a"), F.count("*").alias("size")).filter("size > 1")
-    met = around.join(centres, "middle").select("a", F.col("fingerprint").alias("b")).filter("a < b")
+    smallest = F.min("fingerprint").over(Window.partitionBy("middle"))
+    met = around.select(smallest.alias("a"), F.col("fingerprint").alias("b")).filter("a < b")
     return pairs.union(met)
 
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import decontaminate, neighbours, passages, simhash
 from fleetlens.llm.components import connected_components
@@ -46,6 +47,22 @@ def test_close_links_connect_what_brute_force_connects(spark):
     assert {v: found.get(v, v) for v in signed} == group
 
 
+def broadcast_parts(df) -> list[str]:
+    """The steps below each broadcast in a table's plan."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    ends = [next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan)) for i in range(len(plan))]
+    return ["\n".join(plan[i:end]) for i, end in enumerate(ends) if "BroadcastExchange" in plan[i]]
+
+
+def test_variants_of_fingerprints_are_never_broadcast(spark, monkeypatch):
+    tables = []
+    store = simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda df, name: tables.append(df) or store(df, name))
+    tables.append(simhash.close_links(spark.range(200).select(F.col("id").alias("fingerprint"))))
+    assert len(tables) == 2 and not any("Generate" in part for df in tables for part in broadcast_parts(df))
+
+
 def test_near_duplicates_with_odd_rows(spark):
     rows = [(3, "One two three", "x"), (7, "one  TWO\nthree", None), (7, "one  TWO\nthree", None), (4, None, "x"), (9, "", "x"), (None, "alone here now", "x")]
     docs = spark.createDataFrame(rows, DOCS)

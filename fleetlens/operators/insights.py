@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import COUNT_COLUMNS, DEFAULT_CONFIG, SafetyConfig
@@ -140,14 +140,22 @@ def approx_daily_active_vehicles(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def timestamp_ties(df: DataFrame) -> DataFrame:
-    """(vehicle, exact timestamp) pairs held by two or more readings."""
-    g = df.groupBy("VehicleID", "timestamp").agg(
+    """(vehicle, exact timestamp) pairs held by two or more readings.
+
+    Nearly every reading is alone at its time, so aggregating all of them would keep each one in memory as a group.
+    A window drops those first; only tied readings are aggregated, in the same shuffle.  That has four parts for each
+    part of the scan, so a task's share stays small however large the table is.
+    """
+    moment = ["VehicleID", "timestamp"]
+    at_once = F.count("*").over(Window.partitionBy(*moment))
+    spread = df.select(*moment, "reading_id", "gps_speed").repartition(4 * max(1, df.rdd.getNumPartitions()), *moment)
+    tied = spread.withColumn("_at_once", at_once).filter("_at_once >= 2")
+    return tied.groupBy(*moment).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("reading_id").alias("distinct_ids"),
         F.min("gps_speed").alias("speed_min"),
         F.max("gps_speed").alias("speed_max"),
     )
-    return g.filter(F.col("readings") >= 2)
 
 
 def arrival_delays(raw: DataFrame) -> DataFrame:

@@ -342,3 +342,12 @@ def test_dedupe_keeps_first_arrival_then_most_complete_copy(spark):
     out = {r["reading_id"]: r for r in insights.dedupe_readings(spark.createDataFrame(rows, schema)).collect()}
     assert out[1]["received_at"] == t(2024, 3, 4, 10, 0, 5)
     assert out[2]["VehicleID"] == "V2"
+
+
+def test_only_tied_readings_are_aggregated(spark):
+    one, two = ts("2024-03-04 00:00:01"), ts("2024-03-04 00:00:02")
+    rows = [(1, "A", one, 10.0, 900.0), (1, "A", one, 10.0, 900.0), (2, "A", one, 12.0, 900.0), (3, "A", two, 5.0, 900.0), (4, "B", one, 5.0, 900.0)]
+    found = insights.timestamp_ties(spark.createDataFrame(rows, TYPED))
+    assert [tuple(r) for r in found.collect()] == [("A", one, 3, 2, 10.0, 12.0)]
+    plan = found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert "Window" in plan and "Aggregate" not in plan[plan.rindex("Window") :]

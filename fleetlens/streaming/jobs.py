@@ -88,16 +88,17 @@ def stream_dedupe(spark: SparkSession, landing: str, table: str, checkpoint: str
 
     def emit(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        first = stored(dedupe_by_first_arrival(batch.select(*cols), "reading_id", "received_at").select(*cols), "first-copies")
+        first = dedupe_by_first_arrival(batch.select(*cols), "reading_id", "received_at").select(*cols)
         kept = read_or_empty(s, table, first.schema.add("epoch", "long")).filter(F.col("epoch") < epoch)
         known = kept.select("reading_id", F.col("received_at").alias("known_at"), "epoch")
-        met = stored(first.join(known, "reading_id"), "known-copies")
+        # One lookup, in the shuffle that found the first copies, tells new ids (no epoch) from known ones.
+        met = stored(first.join(known, "reading_id", "left"), "first-copies")
         earlier = met.filter("received_at < known_at").drop("known_at")
         epochs = [r["epoch"] for r in earlier.select("epoch").distinct().collect()]
         if epochs:
             others = kept.filter(F.col("epoch").isin(epochs)).join(earlier.select("reading_id"), "reading_id", "left_anti")
             replace_batch(stored(others.unionByName(earlier), "mended-copies"), table, ["epoch"])
-        new = first.join(met.select("reading_id"), "reading_id", "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))
+        new = met.filter("epoch IS NULL").select(*cols, F.lit(epoch).cast("long").alias("epoch"))
         replace_batch(new, table, ["epoch"])
 
     _run(readings_stream(spark, landing, files_per_batch).writeStream.foreachBatch(emit), checkpoint)

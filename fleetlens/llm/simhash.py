@@ -1,4 +1,8 @@
-"""Near-duplicate documents by SimHash fingerprints that differ in few bits."""
+"""Near-duplicate documents by SimHash fingerprints that differ in few bits.
+
+All tables here grow with the documents, and as files they look much smaller to Spark than their rows are.  Joins
+are therefore told to shuffle ("merge"), so that no table passes through the driver for a broadcast.
+"""
 
 from __future__ import annotations
 
@@ -83,7 +87,7 @@ def close_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     few = shared.filter(F.col("size") <= _PAIRED)
     pairs = (
         few.select("hole", "rest", F.col("fingerprint").alias("a"))
-        .join(few.select("hole", "rest", F.col("fingerprint").alias("b")), ["hole", "rest"])
+        .join(few.select("hole", "rest", F.col("fingerprint").alias("b")).hint("merge"), ["hole", "rest"])
         .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
         .select("a", "b")
     )
@@ -101,11 +105,11 @@ def _groups(hashed: DataFrame, first: Column, max_distance: int) -> DataFrame:
     """(fingerprint, component, first) per distinct fingerprint; first is the smallest value in its component."""
     prints = stored(hashed.groupBy("fingerprint").agg(F.min(first).alias("own")), "prints")
     parts = connected_components(close_links(prints.select("fingerprint"), max_distance))
-    linked = prints.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    linked = prints.join(parts.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     firsts = linked.groupBy("component").agg(F.min("own").alias("first"))
-    return linked.join(firsts, "component").select("fingerprint", "component", "first")
+    return linked.join(firsts.hint("merge"), "component").select("fingerprint", "component", "first")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -118,7 +122,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     hashed = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "hashed")
     groups = _groups(hashed, F.col("doc_id"), max_distance)
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    return hashed.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -137,4 +141,4 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     stay = _groups(hashed, order, max_distance).select("first.doc_id", "first.text_hash").distinct()
     same = docs["doc_id"].eqNullSafe(stay["doc_id"]) & (F.xxhash64(docs["text"]) == stay["text_hash"])
-    return docs.join(stay, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(stay.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontaminate, neighbours, passages, simhash
+from fleetlens.llm import components, decontaminate, neighbours, passages, simhash
 from fleetlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, score string"
@@ -63,6 +63,16 @@ def test_variants_of_fingerprints_are_never_broadcast(spark, monkeypatch):
     assert len(tables) == 2 and not any("Generate" in part for df in tables for part in broadcast_parts(df))
 
 
+def test_near_duplicates_broadcast_no_table(spark, monkeypatch):
+    tables = []
+    store = simhash.stored
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "stored", lambda df, name: tables.append(df) or store(df, name))
+    docs = spark.createDataFrame([(i, words(40, i // 2), None) for i in range(12)], DOCS)
+    tables += [simhash.near_duplicates(docs), simhash.one_of_each(docs)]
+    assert len(tables) > 10 and not any(broadcast_parts(df) for df in tables)
+
+
 def test_near_duplicates_with_odd_rows(spark):
     rows = [(3, "One two three", "x"), (7, "one  TWO\nthree", None), (7, "one  TWO\nthree", None), (4, None, "x"), (9, "", "x"), (None, "alone here now", "x")]
     docs = spark.createDataFrame(rows, DOCS)

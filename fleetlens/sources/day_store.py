@@ -22,6 +22,7 @@ class DayStore:
     """Tables under ``root``, each split by the day of the readings.
 
     Every step replaces whole vehicle-days or a batch's own files, so a batch can be applied again after a stop.
+    Lists of vehicle-days grow with the fleet, so joins with them are told to shuffle and not to broadcast.
     """
 
     def __init__(self, spark: SparkSession, root: str, cfg: SafetyConfig = DEFAULT_CONFIG):
@@ -37,7 +38,7 @@ class DayStore:
         """All readings kept for these vehicle-days; only the files of their dates are read."""
         dates = [r["Date"] for r in days.select("Date").distinct().collect()]
         kept = read_or_empty(self.spark, f"{self.root}/readings", _READINGS).filter(F.col("Date").isin(dates))
-        return kept.drop("batch").join(days, DAY, "left_semi")
+        return kept.drop("batch").join(days.hint("shuffle_hash"), DAY, "left_semi")
 
     def update_daily_summary(self, days: DataFrame) -> None:
         """Bring the daily summary of these vehicle-days up to date."""
@@ -50,10 +51,10 @@ class DayStore:
         """
         pieces = f"{self.root}/day_pieces"
         upsert_partitions(self.spark, pieces, day_pieces(self.readings(days), self.cfg), DAY, "Date")
-        history = self.spark.read.parquet(pieces).join(days.select("VehicleID").distinct(), "VehicleID", "left_semi")
-        marked = history.join(days.withColumn("touched", F.lit(True)), DAY, "left").fillna({"touched": False})
+        touched = days.groupBy("VehicleID").agg(F.collect_set("Date").alias("dates")).hint("shuffle_hash")
+        history = self.spark.read.parquet(pieces).join(touched, "VehicleID").withColumn("touched", F.array_contains("dates", F.col("Date")))
         after = F.lag("touched", 1, False).over(Window.partitionBy("VehicleID").orderBy("Date"))
-        changed = marked.withColumns({"before": last_of_day_before(), "changed": F.col("touched") | after}).filter("changed")
+        changed = history.withColumns({"before": last_of_day_before(), "changed": F.col("touched") | after}).filter("changed")
         upsert_partitions(self.spark, f"{self.root}/safety_daily", joined_days(changed, F.col("before"), self.cfg), DAY, "Date")
 
     def daily_summary(self) -> DataFrame:

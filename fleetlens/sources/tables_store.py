@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -17,6 +17,7 @@ from fleetlens.sources.storage import stored
 
 _PARTS_PER_DATE = 4
 
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table, or an empty one with ``schema`` before its first write."""
     try:
@@ -31,24 +32,22 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def upsert_partitions(
     spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], partition: str
 ) -> None:
-    """Replace the rows of ``key`` present in ``updates``; only partitions the updates touch are rewritten."""
-    key, updates = list(key), stored(updates, "updates")
-    current = read_or_empty(spark, path, updates.schema)
-    touched = updates.select(partition).distinct()
-    kept = current.join(touched, partition, "left_semi").join(updates.select(*key), key, "left_anti")
+    """Replace the rows of ``key`` present in ``updates``; only partitions the updates touch are read and rewritten.
+
+    A key's rows must all belong to one partition.  Old and new rows meet in one shuffle, so neither passes through
+    the driver, as a broadcast of the keys would.
+    """
+    updates = stored(updates, "updates")
+    touched = [r[0] for r in updates.select(partition).distinct().collect()]
+    current = read_or_empty(spark, path, updates.schema).filter(F.col(partition).isin(touched))
+    both = current.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)))
+    # Each date goes to several tasks, so a large fleet's day is not one task's work.
+    dealt = both.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(_PARTS_PER_DATE))).repartition(partition, "_part")
+    replaced = F.max("_new").over(Window.partitionBy(partition, "_part", *(k for k in key if k != partition)))
+    merged = dealt.withColumn("_replaced", replaced).filter(F.col("_new") == F.col("_replaced"))
     # Dynamic overwrite stages new files and swaps partitions at commit, so the
     # old rows can be read by the same job that replaces them.
-    merged = kept.unionByName(updates)
-    (
-        # Each date goes to several tasks, so a large fleet's day is not one task's work.
-        merged.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(_PARTS_PER_DATE)))
-        .repartition(partition, "_part")
-        .drop("_part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    replace_batch(merged.drop("_new", "_part", "_replaced"), path, [partition])
 
 
 def replace_batch(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:

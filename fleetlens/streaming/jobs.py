@@ -126,7 +126,7 @@ def stream_safety_scores(
         store = DayStore(s, f"{root}/days", cfg)
         days = store.add(batch, str(epoch))
         store.update_safety_daily(days)
-        counts = store.safety_daily().join(days.select("VehicleID").distinct(), "VehicleID", "left_semi")
+        counts = store.safety_daily().join(days.select("VehicleID").distinct().hint("shuffle_hash"), "VehicleID", "left_semi")
         rows = score_safety(safety_summary(counts), cfg).select("VehicleID", *COUNT_COLUMNS, "Total_Records", "Records", "Safety_Score")
         upsert_partitions(s, scores_path, rows.withColumn("part", F.abs(F.hash("VehicleID")) % F.lit(64)), ["VehicleID"], "part")
 

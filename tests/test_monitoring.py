@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens.config import COUNT_COLUMNS
@@ -12,9 +13,10 @@ from fleetlens.operators import vehicle_days
 from fleetlens.operators.cleaning import clean_typed
 from fleetlens.operators.drift import engine_rpm_drift
 from fleetlens.operators.motion import flagged_readings
-from fleetlens.operators.rollups import safety_daily
+from fleetlens.operators.rollups import daily_summary, safety_daily
 from fleetlens.plans import fleet
 from fleetlens.schemas import IMU_DDL, RAW_FEED_DDL, READINGS_DDL
+from fleetlens.sources.day_store import DayStore
 from fleetlens.sources.reports import read_report
 from fleetlens.streaming import jobs
 from tests.compare import frames_equal
@@ -105,6 +107,22 @@ def test_streams_are_right_whatever_the_order_of_files(spark, tmp_path):
     assert frames_equal(got, want.toPandas()) is None
 
 
+def test_stored_days_are_updated_without_broadcasts(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: written.append(self._df) or write(self, *args))
+    store = DayStore(spark, str(tmp_path))
+    rows = made_readings(2, 200)
+    for name, part in (("late", rows[50:]), ("early", rows[:50])):
+        days = store.add(spark.createDataFrame(part, READINGS_DDL), name)
+        store.update_daily_summary(days)
+        store.update_safety_daily(days)
+    plans = [spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple") for df in written]
+    assert len(plans) > 10 and not any("BroadcastExchange" in plan for plan in plans)
+    clean = clean_typed(spark.createDataFrame(rows, READINGS_DDL))
+    for got, want in ((store.daily_summary(), daily_summary(clean)), (store.safety_daily(), safety_daily(flagged_readings(clean)))):
+        assert frames_equal(got.toPandas(), want.select(*got.columns).toPandas()) is None
+
+
 def test_a_csv_with_both_time_columns_keeps_its_rows(spark, tmp_path):
     from fleetlens.operators.cleaning import clean_readings
     from fleetlens.sources.tables import read_readings

@@ -17,7 +17,6 @@ from fleetlens.functions.score import raw_score, safety_score
 from fleetlens.functions.timeparse import epoch_seconds
 from fleetlens.operators.motion import READING_ORDER, flag_events
 from fleetlens.operators.scoring import score_records
-from fleetlens.operators.sequence import with_previous
 
 DAY = ["VehicleID", "Date"]
 
@@ -35,11 +34,12 @@ def _acceleration(time: Column, speed: Column, earlier_time: Column, earlier_spe
 def day_pieces(clean: DataFrame, cfg: SafetyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per vehicle and day: the five counts, Records, and the ``first`` and ``last`` reading.
 
-    The first reading has no acceleration yet, see :func:`joined_days`.
+    The first reading has no acceleration yet, see :func:`joined_days`.  One vehicle's day is little enough for one
+    task, so a single shuffle and sort serve the lookup of previous readings and the counts.
     """
-    x = with_previous(clean, DAY, READING_ORDER, ["timestamp", "gps_speed"], cfg.sequence_bucket_seconds)
-    change = _acceleration(F.col("timestamp"), F.col("gps_speed"), F.col("prev_timestamp"), F.col("prev_gps_speed"))
-    flagged = flag_events(x.withColumn("acceleration", change), cfg)
+    day = Window.partitionBy(*DAY).orderBy(*READING_ORDER)
+    change = _acceleration(F.col("timestamp"), F.col("gps_speed"), F.lag("timestamp").over(day), F.lag("gps_speed").over(day))
+    flagged = flag_events(clean.withColumn("acceleration", change), cfg)
     return flagged.groupBy(*DAY).agg(
         *[F.sum(e).cast("bigint").alias(c) for e, c in zip(EVENTS, COUNT_COLUMNS)],
         F.count("*").alias("Records"),
